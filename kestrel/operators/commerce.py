@@ -116,7 +116,12 @@ def version_at(events: DataFrame, versions: DataFrame, at: str, keep: list[str],
     chosen_fields = [F.col("_v_from").alias("valid_from_date")] + [
         F.col(f"_v_{c}").alias(c) for c in pick if c != "valid_from_date"
     ]
-    order = F.struct(F.col("_v_from"), F.col("_v_cost") if "cost" in pick else F.lit(None))
+    # latest start, then larger cost; the other picked columns only make exact ties deterministic
+    order = F.struct(
+        F.col("_v_from"),
+        F.col("_v_cost") if "cost" in pick else F.lit(None),
+        *[F.col(f"_v_{c}") for c in pick if c not in ("valid_from_date", "cost")],
+    )
     carry = [c for c in dict.fromkeys(["item_code", at] + keep) if c != "trn_id"]
     return (
         joined.groupBy("trn_id")
