@@ -3,7 +3,8 @@
 For each ``user_id`` the change with the greatest ``change_seq`` wins over the starting row,
 whatever its operation and whenever it arrived; a delete wins too, so a late, older change can
 never bring a deleted user back. Repeated deliveries of a change carry the same ``change_seq``
-and the same image, so they count once.
+and count once; should two deliveries of one ``change_seq`` disagree, the later-arrived one is
+taken (a value in the data, so the outcome never depends on processing order).
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     """Per ``user_id`` the change with the greatest ``change_seq`` (a combinable ``max_by``)."""
     return (
         changes.groupBy("user_id")
-        .agg(F.max_by(F.struct("change_seq", "op", *IMAGE), F.col("change_seq")).alias("w"))
+        .agg(F.max_by(F.struct("change_seq", "op", *IMAGE), F.struct("change_seq", "arrived_at", "op", *IMAGE)).alias("w"))
         .select("user_id", "w.*")
     )
 

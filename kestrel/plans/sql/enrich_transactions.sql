@@ -11,9 +11,9 @@ WITH cur AS (
   ) WHERE rn = 1
 ),
 trn AS (SELECT DISTINCT * FROM trn_details),
-mem AS (SELECT membership_id, arg_min(user_id, user_id) AS user_id, arg_min(user_type, user_id) AS user_type
+mem AS (SELECT membership_id, arg_min_null(user_id, user_id) AS user_id, arg_min_null(user_type, user_id) AS user_type
         FROM member_users WHERE membership_id IS NOT NULL GROUP BY membership_id),
-addr AS (SELECT owner_id AS user_id, arg_min(postal_code, address_id) AS postal_code FROM member_addresses
+addr AS (SELECT owner_id AS user_id, arg_min_null(postal_code, address_id) AS postal_code FROM member_addresses
          WHERE owner_type = 'user' AND is_primary = 'Y' GROUP BY owner_id),
 st AS (SELECT code, min(description) AS description FROM code_ref WHERE code_set = 'trn_status' GROUP BY code),
 mf AS (SELECT manufacturer_id, min(name) AS name FROM manufacturers GROUP BY manufacturer_id)

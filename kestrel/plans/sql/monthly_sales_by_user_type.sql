@@ -10,7 +10,7 @@ WITH cur AS (
     FROM (SELECT DISTINCT * FROM item_details)
   ) WHERE rn = 1
 ),
-trn AS (SELECT DISTINCT * FROM trn_details), mem AS (SELECT membership_id, arg_min(user_type, user_id) AS user_type FROM member_users
+trn AS (SELECT DISTINCT * FROM trn_details), mem AS (SELECT membership_id, arg_min_null(user_type, user_id) AS user_type FROM member_users
         WHERE membership_id IS NOT NULL GROUP BY membership_id)
 SELECT strftime(t.trn_date, '%Y-%m') AS month, m.user_type, count(*)::BIGINT AS transactions,
        count(DISTINCT t.membership_id)::BIGINT AS members, sum(c.cost)::DECIMAL(36,6) AS value

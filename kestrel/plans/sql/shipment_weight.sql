@@ -11,7 +11,7 @@ ver AS (
      AND (v.valid_to_date IS NULL OR t.trn_date < v.valid_to_date)
   ) WHERE rn = 1
 ),
-s AS (SELECT lower(trim(scale_code)) AS code, arg_min(to_kg, scale_code) AS to_kg FROM weight_scale_ref GROUP BY 1),
+s AS (SELECT lower(trim(scale_code)) AS code, arg_min_null(to_kg, scale_code) AS to_kg FROM weight_scale_ref GROUP BY 1),
 kg AS (SELECT v.membership_id, v.trn_date::DATE AS day,
               round(v.weight::DECIMAL(22,6) * s.to_kg::DECIMAL(15,9), 9)::DECIMAL(38,9) AS weight_kg
        FROM ver v LEFT JOIN s ON lower(trim(v.weight_scale_code)) = s.code)
