@@ -31,19 +31,31 @@ STRICT_ROUTES: dict[str, Callable[[], Column]] = {
 }
 
 
-def write_routes(rows: DataFrame, stage_root: str, routes: dict[str, Callable[[], Column]] = COMPAT_ROUTES) -> None:
-    """Write each route of ``rows`` for every run present in ``rows``, replacing those runs.
+def write_routes(
+    rows: DataFrame,
+    stage_root: str,
+    routes: dict[str, Callable[[], Column]] = COMPAT_ROUTES,
+    runs: list[str] | None = None,
+) -> None:
+    """Write each route of ``rows`` per run, replacing those runs' folders in every route.
 
-    The rows are persisted once and written once per route, in parallel tasks (no
-    ``repartition(1)``). Runs that end up with no rows in a route get an empty folder, so a
-    route never keeps rows from an earlier attempt of the same run.
+    ``runs`` names the runs being (re)processed; by default the runs present in ``rows``. The
+    rows are persisted once and written once per route by parallel tasks (no
+    ``repartition(1)``). A run with no rows in a route gets an empty folder, so a route never
+    keeps rows from an earlier attempt of the same run.
     """
     spark = rows.sparkSession
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = cached.groupBy("run_id").agg(
-            *[F.count_if(cond()).alias(name) for name, cond in routes.items()]
-        ).collect()
+        # one row per run in the batch: the batch's run list, small and bounded
+        counts = {
+            r["run_id"]: r
+            for r in cached.groupBy("run_id").agg(
+                *[F.count_if(cond()).alias(name) for name, cond in routes.items()]
+            ).collect()
+        }
+        targets = list(counts) if runs is None else list(runs)
+        empty_schema = cached.drop("run_id").schema
         for name, cond in routes.items():
             target = f"{stage_root}/{name}"
             (
@@ -52,11 +64,9 @@ def write_routes(rows: DataFrame, stage_root: str, routes: dict[str, Callable[[]
                 .partitionBy("run_id")
                 .parquet(target)
             )
-            empty = [r["run_id"] for r in counts if r[name] == 0]
-            for run in empty:
-                spark.createDataFrame([], cached.drop("run_id").schema).write.mode("overwrite").parquet(
-                    f"{target}/run_id={run}"
-                )
+            for run in targets:
+                if run not in counts or counts[run][name] == 0:
+                    spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{target}/run_id={run}")
     finally:
         cached.unpersist()
 
