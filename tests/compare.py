@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "applications", "member_users", "manufacturers", "item_details", "weight_scale_ref", "code_ref",
-    "trn_details", "payment_attempts", "member_addresses", "item_updates", "user_changes", "case_payloads",
+    "trn_details", "payment_attempts", "member_addresses", "item_updates", "user_changes", "case_payloads", "pages",
 ]
 
 
@@ -23,6 +23,8 @@ def norm(v):
         return v.normalize() if v == v else v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
