@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import local_date_of, run_key
+
 MONEY = "decimal(36,6)"
 SUCCESSFUL = "successful"
 
@@ -471,12 +473,7 @@ def local_date(trn: DataFrame, zone: str = "Asia/Singapore") -> DataFrame:
     explicitly, so the session time zone plays no part.
     """
     t = distinct_transactions(trn, "trn_date")
-    return t.select("trn_id", "trn_date", F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), "trn_date")).alias("local_date"))
-
-
-def run_key(ts: Column) -> Column:
-    """The hourly batch key ``yyyyMMdd_HH`` of a zone-less timestamp, taken from its value."""
-    return F.date_format(ts, "yyyyMMdd_HH")
+    return t.select("trn_id", "trn_date", local_date_of(F.col("trn_date"), zone).alias("local_date"))
 
 
 def hourly_arrival_batches(trn: DataFrame, late_after_hours: int = 24) -> DataFrame:

@@ -48,3 +48,13 @@ def export_cases_csv(rows: DataFrame, path: str) -> DataFrame:
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Keep unusable payloads (id, country, fetch time, status, reason) for a retry."""
     rows.write.mode("overwrite").parquet(path)
+
+
+def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``df`` as one header-CSV folder, replacing what was there.
+
+    Files are written by parallel tasks; ``single_file`` funnels everything through one task
+    and is only for small results a person will open. Values are not trimmed, but note that CSV
+    cannot tell an empty string from NULL in every reader, so keep Parquet for round trips.
+    """
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
