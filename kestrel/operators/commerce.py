@@ -33,10 +33,16 @@ SUCCESSFUL = "successful"
 
 
 def distinct_transactions(trn: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``trn_id``; repeated ``trn_id`` rows are identical, so any copy will do."""
+    """One row per ``trn_id``; repeated ``trn_id`` rows are identical copies.
+
+    Because copies are identical, a hash ``distinct`` over the needed columns removes them.
+    Partitioning by ``trn_id`` first makes that distinct need no further shuffle (``trn_id`` is
+    unique, so the partitions are even), avoids the sort that ``dropDuplicates`` would plan for
+    text columns, and leaves the result partitioned for joins on ``trn_id``.
+    """
     if cols:
         trn = trn.select(*dict.fromkeys(("trn_id",) + cols))
-    return trn.dropDuplicates(["trn_id"])
+    return trn.repartition("trn_id").distinct()
 
 
 def normalized_status(col: str = "status_code") -> Column:
