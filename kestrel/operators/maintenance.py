@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.commerce import current_items, distinct_transactions, payment_summary
@@ -201,3 +201,22 @@ def items_valid_at(items: DataFrame, at: dt.datetime | str) -> DataFrame:
     t = ts_literal(at)
     valid = items.where((F.col("valid_from_date") <= t) & (F.col("valid_to_date").isNull() | (t < F.col("valid_to_date"))))
     return current_items(valid).select("item_code", "item_name", "cost", "valid_from_date", "valid_to_date")
+
+
+def item_price_history(items: DataFrame) -> DataFrame:
+    """Each distinct item version with the cost of the version before it and the change.
+
+    Versions are ordered by ``valid_from_date`` (then ``valid_to_date`` and cost, NULL last); an
+    item's timeline is short, so each window partition is small.
+    """
+    v = items.select("item_code", "valid_from_date", "valid_to_date", "cost").distinct()
+    w = Window.partitionBy("item_code").orderBy(
+        "valid_from_date", F.asc_nulls_last("valid_to_date"), F.asc_nulls_last("cost")
+    )
+    prev = F.lag("cost").over(w)
+    return v.select(
+        "item_code", "valid_from_date", "valid_to_date", "cost",
+        F.row_number().over(w).cast("int").alias("version"),
+        prev.alias("previous_cost"),
+        (F.col("cost") - prev).cast("decimal(27,6)").alias("cost_change"),
+    )

@@ -71,3 +71,7 @@ def expire_items(spark: SparkSession, root: str) -> DataFrame:
 
 def items_valid_at(spark: SparkSession, root: str) -> DataFrame:
     return m.items_valid_at(Tables(spark, root).item_details, PRICE_LIST_AT)
+
+
+def item_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return m.item_price_history(Tables(spark, root).item_details)
