@@ -26,13 +26,12 @@ def shared_dir(spark: SparkSession) -> str:
         return ctx_dir.rstrip("/")
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
