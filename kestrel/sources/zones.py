@@ -1,6 +1,6 @@
 """Stage and processed zones for membership runs.
 
-Stage layout: ``<stage_root>/<route>/run_id=<run>/`` Parquet, one folder per route and run.
+Stage layout: ``<stage_root>/route=<route>/run_id=<run>/`` Parquet, one folder per route and run.
 A rerun of a run replaces that run's folder in *every* route, including routes that are now
 empty, and leaves other runs untouched. (Dynamic partition overwrite alone would keep a route's
 stale rows when the rerun has none for it, so empty routes are replaced explicitly.)
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from kestrel.operators.membership import has_id
 
+ROUTE = "route"
+
 # Routes of the original job: every row, rows with an ID, and rows that failed a rule.
 COMPAT_ROUTES: dict[str, Callable[[], Column]] = {
     "full_data": lambda: F.lit(True),
@@ -39,42 +41,48 @@ def write_routes(
 ) -> None:
     """Write each route of ``rows`` per run, replacing those runs' folders in every route.
 
-    ``runs`` names the runs being (re)processed; by default the runs present in ``rows``. The
-    rows are persisted once and written once per route by parallel tasks (no
-    ``repartition(1)``). A run with no rows in a route gets an empty folder, so a route never
-    keeps rows from an earlier attempt of the same run.
+    ``runs`` names the runs being (re)processed; by default the runs present in ``rows``. Each
+    row is tagged with the routes it belongs to and all routes are written by one parallel job
+    (no ``repartition(1)``), partitioned by route and run; only the (route, run) folders present
+    are replaced. A run with no rows in a route then gets an empty folder, so a route never keeps
+    rows from an earlier attempt of the same run.
     """
     spark = rows.sparkSession
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    tags = F.array_compact(F.array(*[F.when(cond(), F.lit(name)) for name, cond in routes.items()]))
+    # rebalance by (route, run): AQE sizes the write tasks, splitting a run that holds a large
+    # share of the rows and merging small ones, so files are few and written in parallel
+    tagged = rows.select("*", F.explode(tags).alias(ROUTE)).hint("rebalance", ROUTE, "run_id")
+    cached = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # one row per run in the batch: the batch's run list, small and bounded
-        counts = {
-            r["run_id"]: r
-            for r in cached.groupBy("run_id").agg(
-                *[F.count_if(cond()).alias(name) for name, cond in routes.items()]
-            ).collect()
-        }
-        targets = list(counts) if runs is None else list(runs)
-        empty_schema = cached.drop("run_id").schema
-        for name, cond in routes.items():
-            target = f"{stage_root}/{name}"
-            (
-                cached.where(cond()).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_id")
-                .parquet(target)
-            )
-            for run in targets:
-                if run not in counts or counts[run][name] == 0:
-                    spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{target}/run_id={run}")
+        (
+            cached.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ROUTE, "run_id")
+            .parquet(stage_root)
+        )
+        # (route, run) pairs that were written: one row per pair, bounded by the batch's runs
+        written = {(r[ROUTE], r["run_id"]) for r in cached.select(ROUTE, "run_id").distinct().collect()}
+        targets = {r for _, r in written} if runs is None else set(runs)
+        empty_schema = rows.drop("run_id").schema
+        for name in routes:
+            for run in sorted(targets):
+                if (name, run) not in written:
+                    spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
+                        f"{route_path(stage_root, name)}/run_id={run}"
+                    )
     finally:
         cached.unpersist()
 
 
+def route_path(stage_root: str, route: str) -> str:
+    """Folder of one route: ``<stage_root>/route=<name>``, with one ``run_id=`` folder per run."""
+    return f"{stage_root}/{ROUTE}={route}"
+
+
 def read_route(spark: SparkSession, stage_root: str, route: str, schema: T.StructType) -> DataFrame:
     """One route across all runs, ``run_id`` typed as text; empty when nothing was written."""
     try:
-        return spark.read.schema(schema).parquet(f"{stage_root}/{route}")
+        return spark.read.schema(schema).parquet(route_path(stage_root, route))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -91,7 +99,7 @@ def publish_parquet(rows: DataFrame, processed_root: str, table: str, partition_
     spark = rows.sparkSession
     schema = rows.schema
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(processed_root)
