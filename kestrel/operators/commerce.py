@@ -35,14 +35,14 @@ SUCCESSFUL = "successful"
 def distinct_transactions(trn: DataFrame, *cols: str) -> DataFrame:
     """One row per ``trn_id``; repeated ``trn_id`` rows are identical copies.
 
-    Because copies are identical, a hash ``distinct`` over the needed columns removes them.
-    Partitioning by ``trn_id`` first makes that distinct need no further shuffle (``trn_id`` is
-    unique, so the partitions are even), avoids the sort that ``dropDuplicates`` would plan for
-    text columns, and leaves the result partitioned for joins on ``trn_id``.
+    Because copies are identical, a hash ``distinct`` over the needed columns removes them. It
+    is combined map-side: each task drops its own copies before the shuffle, so even a group of
+    copies holding a third of the table leaves each task as at most one row. (``dropDuplicates``
+    would plan a sort-based aggregate for text columns.)
     """
     if cols:
         trn = trn.select(*dict.fromkeys(("trn_id",) + cols))
-    return trn.repartition("trn_id").distinct()
+    return trn.distinct()
 
 
 def normalized_status(col: str = "status_code") -> Column:

@@ -206,8 +206,9 @@ def items_valid_at(items: DataFrame, at: dt.datetime | str) -> DataFrame:
 def item_price_history(items: DataFrame) -> DataFrame:
     """Each distinct item version with the cost of the version before it and the change.
 
-    Versions are ordered by ``valid_from_date`` (then ``valid_to_date`` and cost, NULL last); an
-    item's timeline is short, so each window partition is small.
+    Versions are ordered by ``valid_from_date`` (then ``valid_to_date`` and cost, NULL last). The
+    window is partitioned by item over the item catalogue, a dimension whose size does not
+    grow with the sales history.
     """
     v = items.select("item_code", "valid_from_date", "valid_to_date", "cost").distinct()
     w = Window.partitionBy("item_code").orderBy(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -155,36 +155,65 @@ def conform_schema(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def item_version_overlaps(items: DataFrame) -> DataFrame:
+def item_version_overlaps(items: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Pairs of distinct versions of one item whose half-open validity periods overlap.
 
-    Versions are numbered per item in (from, to NULL last, cost NULL last) order; a pair is
-    reported once, earlier first. The self-join is an equi-join on ``item_code`` with a range
-    filter, so only versions of the same item meet; an item's timeline is short.
+    Versions are ordered by (from, to NULL last, cost NULL last, then the remaining columns); a
+    pair is reported once, earlier first. Because the earlier version starts first, the two
+    overlap exactly when the later one's start lies inside the earlier one's period (and both
+    periods are non-empty). This is a bucketed range join: each version is listed under every
+    ``bucket_days`` time bucket its period touches, and each later version probes only the
+    bucket of its start. Versions therefore meet only when they share a time bucket, never all
+    pairs of an item's versions, however many versions one item has.
     """
     v = items.distinct()
     tie = [c for c in v.columns if c not in ("item_code", "valid_from_date", "valid_to_date", "cost")]
-    w = Window.partitionBy("item_code").orderBy(
-        "valid_from_date", F.asc_nulls_last("valid_to_date"), F.asc_nulls_last("cost"), *tie
+    order = F.struct(
+        "valid_from_date", F.col("valid_to_date").isNull(), "valid_to_date",
+        F.col("cost").isNull(), "cost", *tie,
     )
-    numbered = v.select("item_code", "valid_from_date", "valid_to_date", F.row_number().over(w).alias("n"))
-    a = numbered.select(
-        "item_code", F.col("n").alias("a_n"), F.col("valid_from_date").alias("earlier_from"),
-        F.col("valid_to_date").alias("earlier_to"),
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {})"
+    width = bucket_days * 86_400_000_000
+
+    def bucket(col: str) -> Column:
+        return F.floor(F.expr(micros.format(col)) / F.lit(width)).cast("bigint")
+
+    last_start = v.agg(F.max("valid_from_date")).first()[0]
+    versions = v.select(
+        "item_code", "valid_from_date", "valid_to_date", order.alias("_o"),
+        bucket("valid_from_date").alias("_b0"),
+        F.when(F.col("valid_to_date").isNull(), F.lit(None).cast("bigint")).otherwise(bucket("valid_to_date")).alias("_b1"),
+    )
+    if last_start is None:
+        return versions.select(
+            "item_code", F.col("valid_from_date").alias("earlier_from"), F.col("valid_to_date").alias("earlier_to"),
+            F.col("valid_from_date").alias("later_from"), F.col("valid_to_date").alias("later_to"),
+        ).limit(0)
+    # an open period is listed up to the bucket of the latest start: no later version starts after it
+    end_bucket = F.coalesce(F.col("_b1"), bucket_of_literal(last_start, width))
+    earlier = versions.select(
+        "item_code", F.explode(F.sequence("_b0", F.greatest("_b0", end_bucket))).alias("_b"),
+        F.col("valid_from_date").alias("earlier_from"), F.col("valid_to_date").alias("earlier_to"), F.col("_o").alias("_ao"),
     )
-    b = numbered.select(
-        F.col("item_code").alias("b_item"), F.col("n").alias("b_n"), F.col("valid_from_date").alias("later_from"),
-        F.col("valid_to_date").alias("later_to"),
+    later = versions.select(
+        F.col("item_code").alias("_item"), F.col("_b0").alias("_lb"),
+        F.col("valid_from_date").alias("later_from"), F.col("valid_to_date").alias("later_to"), F.col("_o").alias("_bo"),
     )
     cond = (
-        (a["item_code"] == b["b_item"])
-        & (a["a_n"] < b["b_n"])
-        & (a["earlier_to"].isNull() | (b["later_from"] < a["earlier_to"]))
-        & (b["later_to"].isNull() | (b["later_from"] < b["later_to"]))
-        & (b["later_to"].isNull() | (a["earlier_from"] < b["later_to"]))
-        & (a["earlier_to"].isNull() | (a["earlier_from"] < a["earlier_to"]))
+        (earlier["item_code"] == later["_item"])
+        & (earlier["_b"] == later["_lb"])
+        & (earlier["_ao"] < later["_bo"])
+        & (earlier["earlier_to"].isNull() | (later["later_from"] < earlier["earlier_to"]))
+        & (later["later_to"].isNull() | (later["later_from"] < later["later_to"]))
     )
-    return a.join(b, cond).select("item_code", "earlier_from", "earlier_to", "later_from", "later_to")
+    return earlier.join(later, cond).select("item_code", "earlier_from", "earlier_to", "later_from", "later_to")
+
+
+def bucket_of_literal(ts, width: int) -> Column:
+    return F.floor(
+        F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', TIMESTAMP_NTZ'{ts.isoformat(sep=' ')}')")
+        / F.lit(width)
+    ).cast("bigint")
 
 
 def primary_addresses(addresses: DataFrame) -> DataFrame:
