@@ -89,3 +89,25 @@ def test_case_export_csv_round_trip(spark, scratch):
     )
     back = exports.export_cases_csv(rows, f"{scratch}/export").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in rows.collect()]
+
+
+def test_hourly_run_end_to_end_and_rerun(spark, scratch):
+    from kestrel.plans.membership import hourly_run, route_schema
+    from kestrel.sources.applications import RAW_SCHEMA
+
+    # applicants are made up for the test
+    write(f"{scratch}/in/h1/a.csv", HEADER + "Ann Lee,a@x.com,1990-01-02,91234567\nBad,b@x.com,never,1\n")
+    write(f"{scratch}/in/h1/sub/b.csv", HEADER + "Bo Tan,b@x.com,02/03/1990,9123 4567\n")
+    raw, stage = f"{scratch}/raw", f"{scratch}/stage"
+    hourly_run(spark, f"{scratch}/in/h1", raw, stage, "20220101_00")
+    schema = route_schema(membership_run(spark.createDataFrame([], RAW_SCHEMA)))
+    full = zones.read_route(spark, stage, "full_data", schema)
+    assert full.count() == 3
+    assert zones.read_route(spark, stage, "error_records", schema).count() == 1
+    ok = {r.membership_id.split("_")[0] for r in zones.read_route(spark, stage, "successful_applications", schema).collect()}
+    assert ok == {"Lee", "Tan"}
+    # the run is delivered again without the bad row: its error route becomes empty
+    write(f"{scratch}/in/h1b/a.csv", HEADER + "Ann Lee,a@x.com,1990-01-02,91234567\n")
+    hourly_run(spark, f"{scratch}/in/h1b", raw, stage, "20220101_00")
+    assert zones.read_route(spark, stage, "error_records", schema).count() == 0
+    assert zones.read_route(spark, stage, "full_data", schema).count() == 1
