@@ -64,7 +64,8 @@ def sync_payment_status(trn: DataFrame, payments: DataFrame, by: str, at: dt.dat
     j = t.join(pay, "trn_id", "left")
     mapped = map_payment_status(F.col("last.status"))
     new_status = F.coalesce(mapped, F.col("status_code"))
-    changed = ~new_status.eqNullSafe(F.col("status_code"))
+    # a comparison with NULL on either side counts as a change
+    changed = F.coalesce(new_status != F.col("status_code"), F.lit(True))
     out = j.select(
         "trn_id", "membership_id", "item_code", "trn_date",
         new_status.alias("status_code"),

@@ -14,6 +14,6 @@ j AS (
   FROM t LEFT JOIN p USING (trn_id)
 )
 SELECT trn_id, status_code, attempts, last_payment_id, last_payment_status, new_status_code,
-       CASE WHEN new_status_code IS DISTINCT FROM status_code THEN 'payment_sync' ELSE updated_by END AS updated_by,
-       CASE WHEN new_status_code IS DISTINCT FROM status_code THEN TIMESTAMP '2024-01-01 00:00:00' ELSE updated_date END AS updated_date
+       CASE WHEN coalesce(new_status_code <> status_code, true) THEN 'payment_sync' ELSE updated_by END AS updated_by,
+       CASE WHEN coalesce(new_status_code <> status_code, true) THEN TIMESTAMP '2024-01-01 00:00:00' ELSE updated_date END AS updated_date
 FROM j
