@@ -1,16 +1,13 @@
 """Identity clusters: applicants linked, transitively, by a shared email address or phone number.
 
 The graph is bipartite: applicants on one side, contact points (``e:<email>``, ``p:<phone>``) on
-the other. Connected components are found by min-label propagation, one Spark job per round:
-
-1. every contact takes the smallest label among its applicants (a grouped ``min``);
-2. every applicant takes the smallest label among its contacts and its own.
-
-Labels start as each applicant's own key text, so the final label is directly the cluster's
-smallest key. Both steps are aggregations, combined map-side before the shuffle, so a contact
-shared by a third of all applicants is one partial minimum per task rather than one huge group.
-The number of rounds is bounded by the graph's diameter; each round's labels are checkpointed
-to the shared folder so lineage stays short and a lost executor recomputes one round only.
+the other. Connected components are found by min-label propagation with pointer jumping (see
+:func:`connected_labels`). Labels start as each applicant's own key, so the final label is
+directly the cluster's smallest key. The propagation steps are aggregations, combined map-side
+before the shuffle, so a contact shared by a third of all applicants is one partial minimum per
+task rather than one huge group. Pointer jumping keeps the number of rounds near the logarithm
+of the longest chain; each round's labels are checkpointed to the shared folder, so lineage
+stays short and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -43,30 +40,43 @@ def contact_phone(mobile_norm: F.Column) -> F.Column:
     return F.when(local.rlike(r"^[0-9]{8}$"), local)
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Smallest label of each node's component in a bipartite node-contact graph.
 
-    ``nodes`` has ``node`` and ``label`` (initial label, unique per node); ``edges`` has ``node``
-    and ``contact``. Returns ``node, label``.
+    ``nodes`` has ``node`` (unique) and ``key`` (the text that orders nodes); ``edges`` has
+    ``node`` and ``contact``. A label is the pair (key, node) of some node in the component, so
+    the smallest label names the component's smallest key exactly. Each round:
+
+    1. every contact takes the smallest label among its nodes, and every node the smallest
+       label among its contacts (propagation);
+    2. every node takes the label of the node its label points to, if smaller (pointer jumping),
+       which shortens long chains geometrically instead of one hop per round.
+
+    Returns ``node, label_key``.
     """
-    labels = nodes.select("node", "label").checkpoint()
+    label = F.struct(F.col("key").alias("k"), F.col("node").alias("n"))
+    labels = nodes.select("node", label.alias("label")).checkpoint()
     edges = edges.select("node", "contact").distinct().checkpoint()
     for _ in range(max_rounds):
         contact_min = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("c_label"))
         offered = edges.join(contact_min, "contact").groupBy("node").agg(F.min("c_label").alias("offer"))
+        spread = labels.join(offered, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        pointed = spread.select(F.col("node").alias("_target"), F.col("label").alias("_via"))
+        jumped = spread.join(pointed, F.col("label.n") == F.col("_target"), "left").select(
+            "node", F.least("label", F.coalesce("_via", "label")).alias("label")
+        )
         updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_moved"),
-            )
+            labels.select("node", F.col("label").alias("_old"))
+            .join(jumped, "node")
+            .select("node", "label", (F.col("label") < F.col("_old")).alias("_moved"))
             .checkpoint()
         )
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
-            return labels
+            return labels.select("node", F.col("label.k").alias("label_key"))
     raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 
 
@@ -74,7 +84,7 @@ def applicant_identity_clusters(apps: DataFrame) -> DataFrame:
     """Each distinct normalised applicant with its cluster's smallest key and size."""
     shared_dir(apps.sparkSession)
     applicants = normalized_applicants(apps).select(*IDENTITY).distinct()
-    # the node id is the exact tuple; the label is the key text, which orders clusters
+    # the node id is the exact tuple; the key text orders applicants and names clusters
     nodes = applicants.select(
         *IDENTITY, F.to_json(F.struct(*IDENTITY)).alias("node"), applicant_key(applicants).alias("key")
     )
@@ -84,6 +94,8 @@ def applicant_identity_clusters(apps: DataFrame) -> DataFrame:
     phones = nodes.select("node", contact_phone(F.col("mobile_norm")).alias("p")).where(F.col("p").isNotNull()).select(
         "node", F.concat(F.lit("p:"), "p").alias("contact")
     )
-    labels = connected_labels(emails.unionByName(phones), nodes.select("node", F.col("key").alias("label")))
-    sized = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")), "label")
-    return nodes.join(sized, "node").select(*IDENTITY, F.col("label").alias("cluster_key"), "cluster_size")
+    labels = connected_labels(emails.unionByName(phones), nodes.select("node", "key"))
+    sizes = labels.groupBy("label_key").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return nodes.join(labels, "node").join(sizes, "label_key").select(
+        *IDENTITY, F.col("label_key").alias("cluster_key"), "cluster_size"
+    )

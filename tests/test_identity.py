@@ -67,3 +67,16 @@ def test_clusters_match_union_find(spark):
         assert r.cluster_key == min(
             "|".join(x or "" for x in a) for a in got[r.cluster_key]
         )
+
+
+def test_long_chain_is_one_cluster(spark):
+    # made-up applicants linked in a chain: i shares an email with i+1 when i is even, a phone when odd
+    rows = []
+    for i in range(40):
+        email = f"c{i // 2}@x.com" if i % 2 == 0 else f"c{(i - 1) // 2}@x.com"
+        phone = f"8{((i + 1) // 2):07d}" if i % 2 == 0 else f"8{((i + 1) // 2):07d}"
+        rows.append((f"Person {i:02d}", email, None, phone, "f", "r"))
+    df = spark.createDataFrame(rows, COLS)
+    out = applicant_identity_clusters(df).collect()
+    assert {r.cluster_size for r in out} == {40}
+    assert {r.cluster_key for r in out} == {min("|".join([f"person {i:02d}", e, "", p]) for i, (_, e, _, p, _, _) in enumerate(rows))}
