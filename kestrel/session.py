@@ -21,17 +21,24 @@ def shared_dir(spark: SparkSession) -> str:
     be present, because a machine-local folder is not visible to executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # a remote (Spark Connect) session has no local context; the setting is all there is
+        if conf_dir:
+            return conf_dir.rstrip("/")
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors") from None
+    ctx_dir = context.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+        context.setCheckpointDir(conf_dir)
+        return context.getCheckpointDir().rstrip("/")
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
