@@ -145,3 +145,27 @@ def case_series_gaps(export: DataFrame) -> DataFrame:
         (F.datediff("last_day", "first_day") + 1 - F.col("days_present")).cast("bigint").alias("days_missing"),
         "null_cases",
     )
+
+
+def case_reporting_lag(payloads: DataFrame) -> DataFrame:
+    """Per country: how long after a day ends its record first appears in a fetched payload.
+
+    For each (Country, day) the first fetch holding a record for it is found (a ``min``
+    aggregate, combined map-side); the lag is that fetch time minus the end of the day, in hours.
+    """
+    recs = json_records(payloads, ["payload_id", "fetched_at"]).withColumn(
+        "day", F.try_to_date(F.substring("Date", 1, 10), "yyyy-MM-dd")
+    ).where(F.col("day").isNotNull())
+    first = recs.groupBy("Country", "day").agg(F.min("fetched_at").alias("first_fetch"))
+    day_end = F.to_timestamp_ntz(F.date_add("day", 1))
+    lag = F.expr("timestampdiff(MICROSECOND, _end, first_fetch)").cast("double") / F.lit(3_600_000_000.0)
+    return (
+        first.withColumn("_end", day_end)
+        .withColumn("lag_hours", lag)
+        .groupBy("Country")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg("lag_hours").alias("avg_lag_hours"),
+            F.max("lag_hours").alias("max_lag_hours"),
+        )
+    )

@@ -47,3 +47,7 @@ def rolling_7day_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def case_series_gaps(spark: SparkSession, root: str) -> DataFrame:
     return cases.case_series_gaps(cases.case_export_rows(_payloads(spark, root)))
+
+
+def case_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
+    return cases.case_reporting_lag(_payloads(spark, root))
