@@ -142,7 +142,7 @@ def version_at(events: DataFrame, versions: DataFrame, at: str, keep: list[str],
 
 
 # ---------------------------------------------------------------------------------------------
-# the two reference questions and the aggregates behind them
+# the two headline questions and the aggregates behind them
 
 
 def member_spending(trn: DataFrame, items: DataFrame) -> DataFrame:

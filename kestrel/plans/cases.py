@@ -9,7 +9,7 @@ from kestrel.session import run_dir
 from kestrel.sources import exports
 from kestrel.sources.tables import read_table
 
-# The month the original export job printed.
+# The month the legacy export job showed.
 DEFAULT_PERIOD = "2022-07"
 
 

@@ -1,4 +1,4 @@
--- Per run: rows accepted under the original rules, under the written requirements, and by only one.
+-- Per run: rows accepted under the legacy rules, under the written requirements, and by only one.
 WITH d AS (
   SELECT *, coalesce(
     CASE WHEN regexp_full_match(date_of_birth, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_strptime(date_of_birth, '%Y/%m/%d')::DATE END,

@@ -20,7 +20,7 @@ from kestrel.operators.membership import has_id
 
 ROUTE = "route"
 
-# Routes of the original job: every row, rows with an ID, and rows that failed a rule.
+# Routes of the legacy job: every row, rows with an ID, and rows that failed a rule.
 COMPAT_ROUTES: dict[str, Callable[[], Column]] = {
     "full_data": lambda: F.lit(True),
     "successful_applications": lambda: has_id(),
