@@ -49,14 +49,18 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """The user table after the winning changes: deletes drop the user, other ops set the image."""
-    b = base.select("user_id", *[F.col(c).alias(f"_b_{c}") for c in IMAGE])
-    j = b.join(winners, "user_id", "full_outer")
+    """The user table after the winning changes: deletes drop the user, other ops set the image.
+
+    ``base`` may carry ``last_change_seq`` (a compacted table); users without a change keep it.
+    """
+    base_seq = F.col("last_change_seq") if "last_change_seq" in base.columns else F.lit(None).cast("bigint")
+    b = base.select("user_id", *[F.col(c).alias(f"_b_{c}") for c in IMAGE], base_seq.alias("_b_seq"))
+    j = b.join(winners.select("user_id", "change_seq", "op", *IMAGE), "user_id", "full_outer")
     has_change = F.col("change_seq").isNotNull()
     return j.where(~has_change | (F.col("op") != "delete")).select(
         "user_id",
         *[F.when(has_change, F.col(c)).otherwise(F.col(f"_b_{c}")).alias(c) for c in IMAGE],
-        F.col("change_seq").alias("last_change_seq"),
+        F.when(has_change, F.col("change_seq")).otherwise(F.col("_b_seq")).alias("last_change_seq"),
     )
 
 

@@ -102,12 +102,15 @@ def test_cdc_delete_is_not_revived_by_older_change(spark, scratch):
     def run():
         parsed = cdc.parsed_changes(spark, f"{src}/*", 1)
         run_until_caught_up(cdc.start_rejects(parsed, f"{scratch}/rejects", f"{scratch}/ck-r"))
-        run_until_caught_up(cdc.start_apply(parsed, base, f"{scratch}/users", f"{scratch}/ck"))
+        run_until_caught_up(cdc.start_apply(parsed, f"{scratch}/users", f"{scratch}/ck"))
 
     run()
     run()
     got = {r.user_id: (r.first_name, r.last_change_seq) for r in cdc.read_users(spark, f"{scratch}/users", base).collect()}
     assert got == {2: ("Bob", 4), 3: ("Cy", 5)}
+    cdc.compact(spark, f"{scratch}/users", base)
+    compacted = {r.user_id: (r.first_name, r.last_change_seq) for r in cdc.read_users(spark, f"{scratch}/users", base).collect()}
+    assert compacted == got
     assert spark.read.parquet(f"{scratch}/rejects").count() == 1
     changes = spark.read.text(f"{src}/*").select(F.from_json("value", cdc.CHANGE_SCHEMA).alias("c")).select("c.*")
     batch = {r.user_id: (r.first_name, r.last_change_seq) for r in current_users(base, changes).collect()}
