@@ -111,3 +111,46 @@ def test_hourly_run_end_to_end_and_rerun(spark, scratch):
     hourly_run(spark, f"{scratch}/in/h1b", raw, stage, "20220101_00")
     assert zones.read_route(spark, stage, "error_records", schema).count() == 0
     assert zones.read_route(spark, stage, "full_data", schema).count() == 1
+
+
+def test_hourly_run_strict_routes(spark, scratch):
+    from kestrel.operators.membership import membership_run_strict
+    from kestrel.plans.membership import hourly_run, route_schema
+    from kestrel.sources.applications import RAW_SCHEMA
+
+    # applicants are made up for the test
+    write(f"{scratch}/in/a.csv", HEADER + "Dr. Ann Lee,ann@x.com,1990-01-02,91234567\nAnn Lee,ann@x.org,1990-01-02,91234567\n")
+    hourly_run(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/stage", "20220101_00", strict=True)
+    schema = route_schema(membership_run_strict(spark.createDataFrame([], RAW_SCHEMA)))
+    ok = zones.read_route(spark, f"{scratch}/stage", "successful", schema).collect()
+    rejected = zones.read_route(spark, f"{scratch}/stage", "rejected", schema).collect()
+    assert [r.email for r in ok] == ["ann@x.com"] and [list(r.failed_rules) for r in rejected] == [["email"]]
+
+
+def test_csv_sink_writes_header_csv(spark, scratch):
+    df = spark.createDataFrame([(" a ", 1), ("b,c", None)], "t string, n int")
+    exports.csv_sink(df, f"{scratch}/out")
+    exports.csv_sink(df.limit(1), f"{scratch}/out", single_file=True)
+    back = spark.read.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).schema(df.schema).csv(
+        f"{scratch}/out"
+    )
+    assert [tuple(r) for r in back.collect()] == [(" a ", 1)]
+    assert len([p for p in os.listdir(f"{scratch}/out") if p.endswith(".csv")]) == 1
+
+
+def test_binary_files_are_read_with_name_size_and_digest(spark, scratch):
+    import hashlib
+
+    from kestrel.sources import files
+
+    # file contents are made up for the test
+    write(f"{scratch}/up/a.html", "<p>é</p>")
+    write(f"{scratch}/up/sub/b.html", "<b>")
+    write(f"{scratch}/up/notes.txt", "skip me")
+    rows = {r.file_name: r for r in files.read_files(spark, f"{scratch}/up", "*.html").collect()}
+    assert set(rows) == {"a.html", "b.html"}
+    body = "<p>é</p>".encode()
+    assert rows["a.html"].length == len(body) and bytes(rows["a.html"].content) == body
+    assert rows["a.html"].content_sha256 == hashlib.sha256(body).hexdigest()
+    files.land_files(files.read_files(spark, f"{scratch}/up", "*.html"), f"{scratch}/raw")
+    assert files.read_landed(spark, f"{scratch}/raw").count() == 2
