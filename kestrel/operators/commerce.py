@@ -493,3 +493,27 @@ def hourly_arrival_batches(trn: DataFrame, late_after_hours: int = 24) -> DataFr
         F.count(F.lit(1)).alias("transactions"),
         F.sum("late").cast("bigint").alias("late"),
     )
+
+
+def payment_retry_success(payments: DataFrame) -> DataFrame:
+    """Per payment type and month of the first successful attempt: paid transactions, and how
+    many of them succeeded only after a failed attempt.
+
+    Per transaction one aggregate finds the first successful and the first failed attempt,
+    ordered by (``created_date``, ``payment_id``), combined map-side; a transaction retried
+    when its first failure comes before its first success.
+    """
+    order = F.struct("created_date", "payment_id")
+    status = F.col("payment_status_code")
+    per_trn = payments.groupBy("trn_id").agg(
+        F.min(F.when(status == SUCCESSFUL, F.struct("created_date", "payment_id", "payment_type"))).alias("ok"),
+        F.min(F.when(status == "failed", order)).alias("fail"),
+    ).where(F.col("ok").isNotNull())
+    retried = F.col("fail").isNotNull() & (
+        F.col("fail") < F.struct(F.col("ok.created_date"), F.col("ok.payment_id"))
+    )
+    return (
+        per_trn.groupBy(F.col("ok.payment_type").alias("payment_type"), month_of("ok.created_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("paid"), F.count_if(retried).alias("after_failure"))
+        .withColumn("share", F.col("after_failure").cast("double") / F.col("paid").cast("double"))
+    )

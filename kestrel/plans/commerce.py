@@ -93,6 +93,10 @@ def payment_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     return commerce.payment_failure_rates(Tables(spark, root).payment_attempts)
 
 
+def payment_retry_success(spark: SparkSession, root: str) -> DataFrame:
+    return commerce.payment_retry_success(Tables(spark, root).payment_attempts)
+
+
 def local_date(spark: SparkSession, root: str) -> DataFrame:
     return commerce.local_date(Tables(spark, root).trn_details)
 
