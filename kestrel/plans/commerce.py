@@ -93,6 +93,10 @@ def payment_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     return commerce.payment_failure_rates(Tables(spark, root).payment_attempts)
 
 
+def member_churn(spark: SparkSession, root: str) -> DataFrame:
+    return commerce.member_churn(Tables(spark, root).trn_details)
+
+
 def payment_retry_success(spark: SparkSession, root: str) -> DataFrame:
     return commerce.payment_retry_success(Tables(spark, root).payment_attempts)
 
