@@ -30,3 +30,39 @@ def test_interval_joins_are_equi_joins(spark, data_dir):
 def test_status_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(commerce.shipment_weight(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(membership_id)" in plan
+
+
+READ_ONLY_JOBS = {
+    "commerce": [
+        "top_members", "top_items", "member_spending", "item_frequency", "transaction_items", "item_version_at",
+        "member_spending_at_version", "enrich_transactions", "convert_weight", "shipment_weight", "sales_by_status",
+        "monthly_sales_by_user_type", "member_monthly_top10", "member_cohort_retention", "member_churn",
+        "manufacturer_sales", "payment_reconciliation", "payment_failure_rates", "payment_retry_success",
+        "local_date", "hourly_arrival_batches", "approx_distinct_buyers_per_item", "approx_spending_quantiles",
+        "approx_top_items",
+    ],
+    "quality": ["primary_key_violations", "foreign_key_violations", "conform_schema", "item_version_overlaps", "primary_addresses"],
+    "maintenance": ["removal_orphans", "items_valid_at", "item_price_history"],
+    "membership": [
+        "unsuccessful_applications", "applications_quality_by_run", "membership_id_collisions",
+        "duplicate_applications", "membership_rule_drift",
+    ],
+    "cases": [
+        "json_records_ingest", "case_payload_quarantine", "cases_over_time", "rolling_7day_cases",
+        "case_series_gaps", "case_reporting_lag",
+    ],
+    "users": ["user_state_as_of"],
+}
+FORBIDDEN = ["CartesianProduct", "NestedLoopJoin", "PythonUDF", "BatchEvalPython", "ArrowEvalPython"]
+
+
+def test_no_job_plans_pairs_or_python(spark, data_dir):
+    import importlib
+
+    root = str(data_dir / "sf0.001")
+    for module, names in READ_ONLY_JOBS.items():
+        plans = importlib.import_module(f"kestrel.plans.{module}")
+        for name in names:
+            plan = plan_of(getattr(plans, name)(spark, root))
+            bad = [op for op in FORBIDDEN if op in plan]
+            assert not bad, f"{name}: {bad}"
