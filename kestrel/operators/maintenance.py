@@ -222,3 +222,24 @@ def item_price_history(items: DataFrame) -> DataFrame:
         prev.alias("previous_cost"),
         (F.col("cost") - prev).cast("decimal(27,6)").alias("cost_change"),
     )
+
+
+def stale_items(items: DataFrame, trn: DataFrame, quiet_months: int = 6) -> DataFrame:
+    """Catalogue items never sold, or not sold within ``quiet_months`` of the latest sale: the
+    candidates for removal requests.
+
+    Sales are reduced to one row per item (distinct transactions and last sale) before meeting
+    the catalogue, and the end of the history is a single global ``max`` read once.
+    """
+    sales = (
+        distinct_transactions(trn.where(F.col("item_code").isNotNull()), "item_code", "trn_date")
+        .groupBy("item_code")
+        .agg(F.count(F.lit(1)).alias("sales"), F.max("trn_date").alias("last_sold"))
+    )
+    end = trn.agg(F.max("trn_date")).first()[0]
+    per_item = catalogue(items).select("item_code", "item_name").join(sales, "item_code", "left")
+    out = per_item.select("item_code", "item_name", "last_sold", F.coalesce("sales", F.lit(0)).alias("sales"))
+    if end is None:
+        return out
+    cutoff = F.add_months(F.lit(end.date().isoformat()).cast("date"), -quiet_months)
+    return out.where(F.col("last_sold").isNull() | (F.to_date("last_sold") < cutoff))

@@ -75,3 +75,8 @@ def items_valid_at(spark: SparkSession, root: str) -> DataFrame:
 
 def item_price_history(spark: SparkSession, root: str) -> DataFrame:
     return m.item_price_history(Tables(spark, root).item_details)
+
+
+def stale_items(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return m.stale_items(t.item_details, t.trn_details)

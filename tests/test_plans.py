@@ -42,7 +42,7 @@ READ_ONLY_JOBS = {
         "approx_top_items",
     ],
     "quality": ["primary_key_violations", "foreign_key_violations", "conform_schema", "item_version_overlaps", "primary_addresses"],
-    "maintenance": ["removal_orphans", "items_valid_at", "item_price_history"],
+    "maintenance": ["removal_orphans", "items_valid_at", "item_price_history", "stale_items"],
     "membership": [
         "unsuccessful_applications", "applications_quality_by_run", "membership_id_collisions",
         "duplicate_applications", "membership_rule_drift",
