@@ -18,10 +18,12 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_records_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per JSON record of each fetched case payload."""
     return cases.json_records(_payloads(spark, root))
 
 
 def case_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable case payloads with the reason."""
     return cases.case_payload_quarantine(_payloads(spark, root))
 
 
@@ -38,16 +40,20 @@ def filter_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cases_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """New cases and running totals per country by day, month and year."""
     return cases.cases_over_time(cases.case_export_rows(_payloads(spark, root)))
 
 
 def rolling_7day_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day average of new cases per country and day."""
     return cases.rolling_7day_cases(cases.case_export_rows(_payloads(spark, root)))
 
 
 def case_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing days in each country's case series."""
     return cases.case_series_gaps(cases.case_export_rows(_payloads(spark, root)))
 
 
 def case_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Hours between a day's end and the first fetch holding its record, per country."""
     return cases.case_reporting_lag(_payloads(spark, root))

@@ -43,21 +43,25 @@ def complete_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_items(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue after the upserts as a new snapshot."""
     t = Tables(spark, root)
     return new_snapshot(spark, m.upsert_items(t.item_details, t.item_updates), "item_catalogue")
 
 
 def remove_items(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue without removed items as a new snapshot."""
     t = Tables(spark, root)
     return new_snapshot(spark, m.remove_items(t.item_details, t.item_updates), "item_catalogue")
 
 
 def apply_item_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue after replaying the whole change log as a new snapshot."""
     t = Tables(spark, root)
     return new_snapshot(spark, m.apply_item_updates(t.item_details, t.item_updates), "item_catalogue")
 
 
 def removal_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that the requested removals would leave without an item."""
     t = Tables(spark, root)
     return m.removal_orphans(t.item_details, t.item_updates, t.trn_details)
 
@@ -70,13 +74,16 @@ def expire_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def items_valid_at(spark: SparkSession, root: str) -> DataFrame:
+    """The price list as of 2023-07-01: each item's version valid then."""
     return m.items_valid_at(Tables(spark, root).item_details, PRICE_LIST_AT)
 
 
 def item_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each item version with the previous version's cost and the change."""
     return m.item_price_history(Tables(spark, root).item_details)
 
 
 def stale_items(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue items unsold for six months or never sold."""
     t = Tables(spark, root)
     return m.stale_items(t.item_details, t.trn_details)

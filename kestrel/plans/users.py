@@ -14,5 +14,6 @@ AS_OF = dt.datetime(2022, 7, 1)
 
 
 def user_state_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The user table as of 2022-07-01, rebuilt from the change feed."""
     base = read_table(spark, root, "member_users")
     return users.user_state_as_of(base, read_table(spark, root, "user_changes"), AS_OF)
