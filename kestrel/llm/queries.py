@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing, packing, records, sketch, urls
+from kestrel.llm import mixing, near, packing, records, rules, sketch, urls
 from kestrel.llm.tokens import tokenizer_file
 from kestrel.session import run_dir, shared_dir
 from kestrel.sources.tables import read_table
@@ -68,3 +68,14 @@ def token_records(spark: SparkSession, tables: str, tokenizer: str | None = None
 def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
     """Which tokens of which document lie where in training sequences of 1,024 tokens."""
     return packing.pack(read_table(spark, tables, "documents"), tokenizer or tokenizer_file())
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's statistics and whether base rules and learned rules keep it."""
+    shared_dir(spark)
+    return rules.judge(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document with the class of copies and near copies that it belongs to."""
+    return near.near_duplicates(read_table(spark, tables, "documents"))
