@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing, near, packing, records, rules, sketch, urls
+from kestrel.llm import mixing, near, packing, records, repeats, rules, sketch, urls
 from kestrel.llm.tokens import tokenizer_file
 from kestrel.session import run_dir, shared_dir
 from kestrel.sources.tables import read_table
@@ -79,3 +79,9 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Each document with the class of copies and near copies that it belongs to."""
     return near.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats passages of 200 bytes or more, and a digest of what is left."""
+    cut = repeats.remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
