@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing, near, packing, records, repeats, rules, sketch, urls
+from kestrel.llm import cotraining, extraction, mixing, near, packing, records, repeats, rules, sketch, urls
 from kestrel.llm.tokens import tokenizer_file
 from kestrel.session import run_dir, shared_dir
 from kestrel.sources.tables import read_table
@@ -85,3 +85,14 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats passages of 200 bytes or more, and a digest of what is left."""
     cut = repeats.remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extraction.extract(read_table(spark, tables, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled ones."""
+    return cotraining.score(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))

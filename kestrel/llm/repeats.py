@@ -255,3 +255,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kind = both.schema["_row"].dataType.simpleString()
     cut = both.mapInArrow(_cut_rows, f"_row {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.select("_row.*", "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def as_text(cut: DataFrame) -> DataFrame:
+    """``kept`` of :func:`remove_repeats` as a column ``text``, without characters that a cut went through."""
+    kept = F.col("kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
+    return cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(kept)).drop("kept")
