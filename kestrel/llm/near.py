@@ -11,9 +11,9 @@ decides: the longest common subsequence over all shingles of both must reach the
 band is as wide as texts that reach it can be shifted, so it loses none.
 
 Copies of a text are merged first and take no part in the search. Among sharers of a sketch, all are
-compared with one of them, not each with each; later rounds take another one wherever sharers are
+compared with a few of them, not each with each; later rounds take others wherever sharers are
 not linked yet, until a round links nothing new. So a sketch that a third of all documents share
-costs one comparison a document and round.
+costs a few comparisons a document and round.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from kestrel.session import shared_dir
 
 SHINGLE, ORDERS, KEPT = 5, 12, 3
 SIMILARITY = 0.8
+#: Sharers of a sketch that all its other sharers are compared with in one round.
+CHOSEN = 4
 
 _LAST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -172,11 +174,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     tested = None
     turn = 0
     while True:
-        # each sketch's sharers meet the first of them, later one that a hash of the round picks
-        order = F.col("id") if turn == 0 else F.xxhash64("id", "sketch", F.lit(turn))
+        # each sketch's sharers meet the first of them and some that hashes pick
+        orders = [F.col("id") if turn + i == 0 else F.xxhash64("id", "sketch", F.lit(turn * CHOSEN + i)) for i in range(CHOSEN)]
         placed = sharers.join(labels, "id")
-        chosen = placed.groupBy("sketch").agg(F.min_by(F.struct("id", "class"), F.struct(order, "id")).alias("_one"))
-        pairs = placed.join(chosen, "sketch").where(F.col("class") != F.col("_one.class"))
+        ones = F.array_distinct(F.array(*[F.min_by(F.struct("id", "class"), F.struct(order, "id")) for order in orders]))
+        chosen = placed.groupBy("sketch").agg(ones.alias("_ones"))
+        pairs = placed.join(chosen, "sketch").withColumn("_one", F.explode("_ones")).where(F.col("class") != F.col("_one.class"))
         pairs = pairs.select(F.least("id", "_one.id").alias("other"), F.greatest("id", "_one.id").alias("id")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["id", "other"], "left_anti")
