@@ -17,8 +17,22 @@ EXPORT_COLUMNS = [
 ]
 
 
+END_OF_BODY = "end of payload"
+
+
+def parsed(body: Column) -> Column:
+    """The body as a Variant, or NULL unless all of it is one JSON value.
+
+    The parser stops after the first value. So the body is parsed as the first of two elements,
+    and text after it, even a closing bracket, leaves no array of exactly these two.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]'))), "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, 1), "$", "string") == END_OF_BODY)
+    return F.when(whole, F.get(both, 0))
+
+
 def _records_array(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    return F.try_variant_get(parsed(body), "$", "array<variant>")
 
 
 def json_records(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -44,11 +58,11 @@ def json_records(payloads: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def payload_problem(body: Column, status: Column) -> Column:
     """Why a payload is unusable (first that applies), or NULL when it is usable."""
-    parsed = F.try_parse_json(body)
+    value = parsed(body)
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(parsed.isNull(), F.lit("bad_json"))
-        .when(F.try_variant_get(parsed, "$", "array<variant>").isNull(), F.lit("not_array"))
+        .when(value.isNull(), F.lit("bad_json"))
+        .when(F.try_variant_get(value, "$", "array<variant>").isNull(), F.lit("not_array"))
         .when(F.coalesce(status != 200, F.lit(True)), F.lit("bad_status"))
     )
 

@@ -276,11 +276,15 @@ def scale_lookup(scales: DataFrame) -> DataFrame:
 def kilograms(weight: Column, to_kg: Column) -> Column:
     """``weight x to_kg`` computed exactly and rounded half up to 9 decimals.
 
-    Operands are narrowed so the product type stays within 38 digits without Spark's precision
-    reduction: weights below 10^16 and factors below 10^6 are exact.
+    Whole and fractional parts are multiplied separately, so that no product needs more than 38
+    digits. Only the product of both fractions has more than 9 decimals. Exact below 10^28 kg.
     """
-    product = weight.cast("decimal(22,6)") * to_kg.cast("decimal(15,9)")
-    return F.round(product, 9).cast("decimal(38,9)")
+    whole, factor = weight.cast("decimal(26,6)"), to_kg.cast("decimal(18,9)")
+    w, k = F.signum(whole).cast("int") * F.floor(F.abs(whole)), F.signum(factor).cast("int") * F.floor(F.abs(factor))
+    w, k = w.cast("decimal(20,0)"), k.cast("decimal(9,0)")
+    w_rest, k_rest = (whole - w).cast("decimal(6,6)"), (factor - k).cast("decimal(9,9)")
+    small = (w_rest * k).cast("decimal(16,6)") + F.round(w_rest * k_rest, 9).cast("decimal(10,9)") + w * k_rest
+    return (small + (w * k).cast("decimal(28,0)")).cast("decimal(38,9)")
 
 
 def convert_weight(items: DataFrame, scales: DataFrame) -> DataFrame:
@@ -297,12 +301,10 @@ def convert_weight(items: DataFrame, scales: DataFrame) -> DataFrame:
 def shipment_weight(trn: DataFrame, items: DataFrame, scales: DataFrame) -> DataFrame:
     """Kilograms bought per member and day over successful sales, weighed at the valid version."""
     t = trn.where(F.col("membership_id").isNotNull() & is_successful())
-    weighed = version_at(
-        t, items, "trn_date", ["membership_id"], ["valid_from_date", "cost", "weight", "weight_scale_code"]
-    ).withColumn("_scale", F.lower(F.trim("weight_scale_code")))
-    kg = weighed.join(F.broadcast(scale_lookup(scales)), "_scale", "left").withColumn(
-        "weight_kg", kilograms(F.col("weight"), F.col("to_kg"))
-    )
+    scaled = items.withColumn("_scale", F.lower(F.trim("weight_scale_code"))).join(F.broadcast(scale_lookup(scales)), "_scale", "left")
+    scaled = scaled.withColumn("weight_kg", kilograms(F.col("weight"), F.col("to_kg")))
+    # of versions that start at once and cost the same, the heavier one counts
+    kg = version_at(t, scaled, "trn_date", ["membership_id"], ["valid_from_date", "cost", "weight_kg"])
     return kg.groupBy("membership_id", F.to_date("trn_date").alias("day")).agg(
         F.count(F.lit(1)).alias("items"),
         F.sum("weight_kg").cast("decimal(38,9)").alias("weight_kg"),
@@ -537,3 +539,51 @@ def member_churn(trn: DataFrame, quiet_months: int = 3) -> DataFrame:
     return flagged.groupBy(month_of("first").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("members"), F.count_if("churned").alias("churned")
     ).withColumn("churn_rate", F.col("churned").cast("double") / F.col("members").cast("double"))
+
+
+def items_bought_together(trn: DataFrame) -> DataFrame:
+    """Pairs of items in a member's purchases of one day, and how much more often than by chance.
+
+    Baskets are sets, so buying an item twice on one day changes nothing. A basket lies with its member and
+    day, so no member's history is gathered in one place, and pairs are counted before they move.
+    """
+    bought = trn.where("membership_id IS NOT NULL AND item_code IS NOT NULL")
+    baskets = bought.select("membership_id", F.to_date("trn_date").alias("day"), "item_code").distinct()
+    baskets = baskets.groupBy("membership_id", "day").agg(F.sort_array(F.collect_set("item_code")).alias("items"))
+    total = baskets.agg(F.count(F.lit(1)).alias("_all"))
+    single = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    pairs = baskets.select(F.posexplode("items").alias("at", "item_a"), "items").select(
+        "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b")
+    ).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together"))
+    found = pairs.join(single.select(F.col("item").alias("item_a"), F.col("baskets").alias("baskets_a")), "item_a")
+    found = found.join(single.select(F.col("item").alias("item_b"), F.col("baskets").alias("baskets_b")), "item_b")
+    lift = F.col("together") * F.col("_all").cast("double") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return found.join(F.broadcast(total)).select("item_a", "item_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def judge_transactions(trn: DataFrame, items: DataFrame, users: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each delivered transaction once, with the reasons why it doesn't fit the declared schema.
+
+    NULL values never give a reason. The known keys are reduced to distinct values before the join,
+    which Spark broadcasts while they are small.
+    """
+    known = {
+        "item_code": items.select("item_code"),
+        "membership_id": users.select("membership_id"),
+        "status_code": codes.where("code_set = 'trn_status'").select(F.col("code").alias("status_code")),
+    }
+    rows = distinct_transactions(trn)
+    for column, table in known.items():
+        rows = rows.join(table.where(F.col(column).isNotNull()).distinct().withColumn(f"_known_{column}", F.lit(True)), column, "left")
+    unknown = lambda c: F.col(c).isNotNull() & F.col(f"_known_{c}").isNull()
+    too_long = F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in ("membership_id", "status_code", "created_by", "updated_by")]) > 20
+    reasons = F.array_compact(
+        F.array(
+            F.when(too_long, "too_long"),
+            F.when(unknown("item_code"), "unknown_item"),
+            F.when(unknown("membership_id"), "unknown_member"),
+            F.when(unknown("status_code"), "unknown_status"),
+        )
+    )
+    columns = ["trn_id", "membership_id", "item_code", "trn_date", "status_code", "created_by", "created_date", "updated_by", "updated_date"]
+    return rows.select(*columns, reasons.alias("reasons")).select(*columns, (F.size("reasons") == 0).alias("accepted"), "reasons")

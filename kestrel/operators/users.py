@@ -4,14 +4,14 @@ For each ``user_id`` the change with the greatest ``change_seq`` wins over the s
 whatever its operation and whenever it arrived; a delete wins too, so a late, older change can
 never bring a deleted user back. Repeated deliveries of a change carry the same ``change_seq``
 and count once; should two deliveries of one ``change_seq`` disagree, the later-arrived one is
-taken (a value in the data, so the outcome never depends on processing order).
+taken, and on a tie the greatest values (so the outcome never depends on processing order).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,7 +43,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     """Per ``user_id`` the change with the greatest ``change_seq`` (a combinable ``max_by``)."""
     return (
         changes.groupBy("user_id")
-        .agg(F.max_by(F.struct("change_seq", "op", *IMAGE), F.struct("change_seq", "arrived_at", "op", *IMAGE)).alias("w"))
+        .agg(F.max_by(F.struct("change_seq", "op", *IMAGE), F.struct("change_seq", "arrived_at", "commit_ts", "op", *IMAGE)).alias("w"))
         .select("user_id", "w.*")
     )
 
@@ -75,3 +75,19 @@ def user_state_as_of(base: DataFrame, changes: DataFrame, at: dt.datetime | str)
 def current_users(base: DataFrame, changes: DataFrame) -> DataFrame:
     """The user table after every valid change (the batch equivalent of the change stream)."""
     return apply_changes(base, winning_changes(changes.where(change_is_valid())))
+
+
+def member_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of each user with the period in which it held.
+
+    A user's changes follow one another by ``change_seq``. Each starting row, insert and update is a
+    state that ends with the next change of any kind; a delete only ends one. The rows without an
+    end are the current user table.
+    """
+    image = F.struct("commit_ts", "op", *IMAGE)
+    valid = changes.where(change_is_valid())
+    once = valid.groupBy("user_id", "change_seq").agg(F.max_by(image, F.struct("arrived_at", "commit_ts", "op", *IMAGE)).alias("c"))
+    start = base.select("user_id", F.lit(None).cast("bigint").alias("change_seq"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("start").alias("op"), *IMAGE)
+    states = start.unionByName(once.select("user_id", "change_seq", F.col("c.commit_ts").alias("valid_from"), "c.op", *[f"c.{c}" for c in IMAGE]))
+    following = Window.partitionBy("user_id").orderBy(F.col("change_seq").asc_nulls_first())
+    return states.withColumn("valid_to", F.lead("valid_from").over(following)).where("op != 'delete'").select("user_id", "change_seq", "valid_from", "valid_to", *IMAGE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import approx, commerce
+from kestrel.session import run_dir
 from kestrel.sources.tables import Tables
 
 
@@ -144,3 +145,18 @@ def approx_spending_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter items and their estimated purchase counts."""
     return approx.approx_top_items(Tables(spark, root).trn_details)
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of items that members buy on one day, with their lift over chance."""
+    return commerce.items_bought_together(Tables(spark, root).trn_details)
+
+
+def transaction_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load transactions that fit the declared schema, quarantine the others with reasons; return both."""
+    t = Tables(spark, root)
+    out = run_dir(spark, "transaction-load")
+    judged = commerce.judge_transactions(t.trn_details, t.item_details, t.member_users, t.code_ref)
+    # one pass writes both outputs: accepted=true is the warehouse table, accepted=false the quarantine
+    judged.write.mode("overwrite").partitionBy("accepted").parquet(out)
+    return spark.read.schema(judged.schema).parquet(out).select(judged.columns)

@@ -27,6 +27,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
+    "nullValue": "\\N",  # so that an empty text stays one
 }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.membership import has_id
+from kestrel.sources.applications import empty_runs
 
 ROUTE = "route"
 
@@ -89,20 +90,22 @@ def read_route(spark: SparkSession, stage_root: str, route: str, schema: T.Struc
         return spark.createDataFrame([], schema)
 
 
-def publish_parquet(rows: DataFrame, processed_root: str, table: str, partition_by: str = "run_id") -> DataFrame:
+def publish_parquet(rows: DataFrame, processed_root: str, table: str, runs: list[str] | None = None) -> DataFrame:
     """Promote rows to the processed zone, partitioned by run, and register ``table`` for SQL.
 
-    Only the runs present are replaced (dynamic partition overwrite), and a run's new files
+    The runs present and those named in ``runs`` are replaced, the latter also by nothing, and a run's new files
     become visible when the write commits. The table is a view over the zone folder, so SQL
     sees every committed run.
     """
     spark = rows.sparkSession
     schema = rows.schema
     (
-        rows.hint("rebalance", partition_by).write.mode("overwrite")
+        rows.hint("rebalance", "run_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy("run_id")
         .parquet(processed_root)
     )
+    if runs:
+        empty_runs(rows, processed_root, runs)
     spark.read.schema(schema).parquet(processed_root).createOrReplaceTempView(table)
     return spark.table(table)

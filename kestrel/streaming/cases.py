@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.cases import EXPORT_COLUMNS, RECORD_COLUMNS, case_payload_quarantine, json_records, with_periods
-from kestrel.streaming.common import file_stream, publish_version, read_batches, read_version, write_batch
+from kestrel.streaming.common import file_stream, latest_version, publish_version, read_batches, read_version, write_batch
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
@@ -67,9 +67,9 @@ def start_case_records(
         records = json_records(batch, ["payload_id", "fetched_at"]).withColumn(
             "day", F.try_to_date(F.substring("Date", 1, 10), "yyyy-MM-dd")
         ).where(F.col("day").isNotNull())
-        current = read_version(spark, table_root, TABLE_SCHEMA)
-        if current is None:
-            current = spark.createDataFrame([], TABLE_SCHEMA)
+        # a batch that runs again must not read the version it is about to write
+        before = latest_version(spark, table_root, below=batch_id)
+        current = spark.createDataFrame([], TABLE_SCHEMA) if before is None else read_version(spark, table_root, TABLE_SCHEMA, before)
         publish_version(merge_records(current, records), table_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -64,7 +64,7 @@ def start_apply(
     A replayed batch rewrites its own folder and logs its id again, which changes nothing.
     """
     winners = changes.where("_valid").groupBy("user_id").agg(
-        F.max_by(F.struct("change_seq", "op", *IMAGE), F.struct("change_seq", "arrived_at", "op", *IMAGE)).alias("w")
+        F.max_by(F.struct("change_seq", "op", *IMAGE), F.struct("change_seq", "arrived_at", "commit_ts", "op", *IMAGE)).alias("w")
     ).select("user_id", "w.*")
 
     def record(batch: DataFrame, batch_id: int) -> None:

@@ -84,9 +84,11 @@ def publish_version(df: DataFrame, root: str, version: int) -> None:
     spark.createDataFrame([(version,)], version_log_schema()).write.mode("append").parquet(f"{root}/_versions")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """The latest published version, or the latest one ``below`` a number; None if there is none."""
     try:
-        row = spark.read.schema(version_log_schema()).parquet(f"{root}/_versions").agg(F.max("version")).first()
+        log = spark.read.schema(version_log_schema()).parquet(f"{root}/_versions")
+        row = (log if below is None else log.where(F.col("version") < below)).agg(F.max("version")).first()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise

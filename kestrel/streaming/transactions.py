@@ -1,9 +1,10 @@
 """Streaming jobs over the transaction feed (``trn_details`` rows arriving as files).
 
 The feed arrives in ``created_date`` (arrival) order, with re-delivered copies of a transaction
-that are identical, arrival time included. Deduplication therefore keys on ``trn_id`` with a
-watermark on the arrival instant: a copy is dropped while its first delivery is in state, and
-state expires once arrivals have moved ``dedupe_window`` past it, so state stays bounded.
+that are identical, arrival time included. Deduplication keys on ``trn_id`` and by default remembers
+every transaction, so results don't depend on how files are cut or in which order they are read.
+Keep that state in RocksDB. A caller whose files surely arrive in order can bound it with a
+watermark; rows further behind than that are then dropped.
 """
 
 from __future__ import annotations
@@ -34,8 +35,14 @@ def transaction_stream(spark: SparkSession, source: str, files_per_batch: int |
     return file_stream(spark, source, TRN_SCHEMA, files_per_batch)
 
 
-def deduplicated(stream: DataFrame, dedupe_window: str = "1 day") -> DataFrame:
-    """Each ``trn_id`` once; copies that arrive in later micro-batches are dropped too."""
+def deduplicated(stream: DataFrame, dedupe_window: str | None = None) -> DataFrame:
+    """Each ``trn_id`` once; copies that arrive in later micro-batches are dropped too.
+
+    With ``dedupe_window``, transactions are forgotten once arrivals have moved that far past them,
+    and rows that far out of order are lost.
+    """
+    if dedupe_window is None:
+        return stream.dropDuplicates(["trn_id"])
     return (
         stream.withColumn("_arrival", event_instant("created_date"))
         .withWatermark("_arrival", dedupe_window)
@@ -133,19 +140,23 @@ DAY_MEMBER_SCHEMA = T.StructType([
 
 
 def start_daily_sales(
-    stream: DataFrame, items: DataFrame, updates_out: str, checkpoint: str, lateness: str = "11 days",
+    stream: DataFrame, items: DataFrame, updates_out: str, checkpoint: str, lateness: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running sales per day of ``trn_date``, accepting rows up to ``lateness`` after they happened.
+    """Running sales per day of ``trn_date``, accepting rows however late they arrive.
 
     State is kept per (day, member), which makes the distinct-member count exact without a
-    distinct aggregate; a day's state is dropped once the watermark is ``lateness`` past it.
+    distinct aggregate. With ``lateness``, a day's state is dropped once events have moved that far
+    past it, and rows that come later still are lost.
     Each micro-batch emits the (day, member) rows it changed; :func:`read_daily_sales` rolls
     the latest of them up per day. Prices come from the item catalogue (a static join).
     """
     cost = current_items(items).select("item_code", F.col("cost").alias("_cost"))
     ev = stream.withColumn("_event", event_instant("trn_date"))
-    deduped = ev.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["trn_id"])
+    if lateness is None:
+        deduped = ev.dropDuplicates(["trn_id"])
+    else:
+        deduped = ev.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["trn_id"])
     priced = deduped.join(cost, "item_code", "left").withColumn("_ok", is_successful())
     per_member_day = priced.groupBy(
         F.window("_event", "1 day"), F.to_date("trn_date").alias("day"), "membership_id"

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "applications", "member_users", "manufacturers", "item_details", "weight_scale_ref", "code_ref",
-    "trn_details", "payment_attempts", "member_addresses", "item_updates", "user_changes", "case_payloads", "pages",
+    "trn_details", "payment_attempts", "member_addresses", "item_updates", "user_changes", "case_payloads", "pages", "application_file_log",
 ]
 
 

@@ -154,3 +154,78 @@ def test_binary_files_are_read_with_name_size_and_digest(spark, scratch):
     assert rows["a.html"].content_sha256 == hashlib.sha256(body).hexdigest()
     files.land_files(files.read_files(spark, f"{scratch}/up", "*.html"), f"{scratch}/raw")
     assert files.read_landed(spark, f"{scratch}/raw").count() == 2
+
+
+def test_emptied_runs_are_replaced(spark, scratch):
+    from kestrel.plans.membership import hourly_run
+    from kestrel.sources import applications as src
+
+    # applicants are made up for the test
+    write(f"{scratch}/one/a.csv", HEADER + "Ann Lee,ann@x.com,1990-01-02,91234567\n")
+    write(f"{scratch}/none/a.csv", HEADER)
+    for run in ("20220101_00", "20220101_01"):
+        hourly_run(spark, f"{scratch}/one", f"{scratch}/raw", f"{scratch}/stage", run)
+    hourly_run(spark, f"{scratch}/none", f"{scratch}/raw", f"{scratch}/stage", "20220101_00")
+    assert [r.run_id for r in src.read_raw(spark, f"{scratch}/raw").collect()] == ["20220101_01"]
+    assert [r.run_id for r in spark.read.parquet(f"{scratch}/stage/route=full_data").collect()] == ["20220101_01"]
+
+
+def test_csv_quotes_and_malformed_rows(spark, scratch):
+    from kestrel.sources import applications as src
+
+    # applicants are made up for the test; the second row has one comma too many
+    write(f"{scratch}/in/a.csv", HEADER + '"Ann ""Lee""",ann@x.com,1990-01-02,91234567\nBob, Jr.,b@x.com,1990-01-02,91234567\n')
+    assert [r.name for r in src.csv_scan(spark, f"{scratch}/in").collect()] == ['Ann "Lee"']
+    assert [r.line for r in src.malformed_rows(spark, f"{scratch}/in").collect()] == ["Bob, Jr.,b@x.com,1990-01-02,91234567"]
+
+
+def test_export_keeps_empty_text(spark, scratch):
+    from kestrel.sources.exports import read_csv, write_csv
+
+    rows = spark.createDataFrame([("", 1), (None, 2), ('a "b", c', 3)], "t string, n long")
+    write_csv(rows, f"{scratch}/csv")
+    assert sorted(read_csv(spark, f"{scratch}/csv", rows.schema).collect(), key=lambda r: r.n) == rows.collect()
+
+
+def test_json_must_be_whole(spark):
+    from kestrel.operators.cases import json_records, payload_problem
+    from pyspark.sql import functions as F
+
+    bodies = ['[{"Cases": 1}]', '[{"Cases": 1}] oops', '[{"Cases": 1}][{"Ca', '[{"Cases": 1}]]', "[]", "", '1,"end of payload"']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    assert [r.payload_id for r in json_records(rows).collect()] == [0]
+    found = rows.select(payload_problem(F.col("body"), F.lit(200)).alias("p")).collect()
+    assert [r.p for r in found] == [None, "bad_json", "bad_json", "bad_json", None, "bad_json", "bad_json"]
+
+
+def test_weights_are_exact_at_any_size(spark):
+    from decimal import Decimal
+
+    from kestrel.operators.commerce import kilograms
+    from pyspark.sql import functions as F
+
+    cases = [("10000000000000000.5", "0.453592370"), ("1.000001", "1000000.000000001"), ("-2.5", "0.000000001"), ("12345678901234567890.123456", "1.5")]
+    rows = spark.createDataFrame([(Decimal(w), Decimal(k)) for w, k in cases], "w decimal(26,6), k decimal(18,9)")
+    got = [r[0] for r in rows.select(kilograms(F.col("w"), F.col("k"))).collect()]
+    import decimal
+
+    with decimal.localcontext(prec=60, rounding=decimal.ROUND_HALF_UP):
+        assert got == [(Decimal(w) * Decimal(k)).quantize(Decimal("1e-9")) for w, k in cases]
+
+
+def test_streams_keep_rows_in_any_file_order(spark, scratch):
+    from kestrel.streaming import transactions
+    from kestrel.streaming.common import run_until_caught_up
+
+    schema = transactions.TRN_SCHEMA
+    rows = spark.range(400).selectExpr(
+        "id % 300 AS trn_id", "'m' AS membership_id", "id % 7 AS item_code", "timestamp_ntz'2022-01-01' + make_dt_interval(int((id % 300) * 37 % 300)) AS trn_date",
+        "'successful' AS status_code", "'x' AS created_by", "timestamp_ntz'2022-01-01' + make_dt_interval(int((id % 300) * 37 % 300)) AS created_date",
+        "cast(null AS string) AS updated_by", "cast(null AS timestamp_ntz) AS updated_date",
+    )
+    rows.to(schema).repartition(16).write.parquet(f"{scratch}/in")
+    source = lambda: transactions.transaction_stream(spark, f"{scratch}/in", 4)
+    run_until_caught_up(transactions.start_dedupe(source(), f"{scratch}/out", f"{scratch}/ckpt"))
+    assert transactions.read_deduplicated(spark, f"{scratch}/out").count() == 300
+    run_until_caught_up(transactions.start_item_counts(source(), f"{scratch}/counts", f"{scratch}/ckpt2"))
+    assert sum(r.purchases for r in transactions.read_item_counts(spark, f"{scratch}/counts").collect()) == 300
