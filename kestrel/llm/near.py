@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import TextSlice, mix, text_slices, windows
-from kestrel.operators.identity import connected_labels
 from kestrel.session import shared_dir
 
 SHINGLE, ORDERS, KEPT = 5, 12, 3
@@ -138,6 +137,27 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([batch.column(0).slice(part.first, len(part)), pa.array(rows, pa.binary())], ["id", "shingles"])
 
 
+def components(links: DataFrame) -> DataFrame:
+    """``id`` and ``root``, the smallest id that links (``id``, ``other``) connect it with; roots have no row.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on its smallest neighbour,
+    until only stars are left. That takes about as many rounds as the longest chain has binary digits.
+    """
+    pairs = links.select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v")).where("u != v").distinct()
+    last = None
+    while True:
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("p"))
+        pairs = smaller.select("p.u", "p.v").where("u != v").distinct().checkpoint()
+        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == last:
+            return pairs.select(F.col("u").alias("id"), F.col("v").alias("root"))
+        last = state
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """``key`` and ``class_id``, the smallest key among documents linked with this one.
 
@@ -187,10 +207,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         tested = found if tested is None else tested.unionByName(found).checkpoint()
         if found.where("near").isEmpty():
             break
-        links = tested.where("near")
-        edges = links.select(F.col("id").alias("node"), F.col("other").alias("contact")).union(links.select("other", "other"))
-        joined = connected_labels(edges, edges.select("node", F.col("node").alias("key")).distinct())
-        labels = nodes.join(joined, F.col("id") == F.col("node"), "left").select("id", F.coalesce("label_key", "id").alias("class")).checkpoint()
+        labels = nodes.join(components(tested.where("near")), "id", "left").select("id", F.coalesce("root", "id").alias("class")).checkpoint()
         turn += 1
     classes = merged.select("same", "same2", "first").join(labels, F.col("first") == F.col("id"), "left")
     classes = classes.select("same", "same2", F.coalesce("class", "first").alias("class_id"))
