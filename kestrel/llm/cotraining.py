@@ -49,8 +49,11 @@ def views(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-TEXT_STAGES = [HashingTF(inputCol="_words", outputCol="_text", numFeatures=WORD_FEATURES, binary=True)]
-METADATA_STAGES = [FeatureHasher(inputCols=["_source", "_lang", "_size", "_layout"], outputCol="_metadata", numFeatures=2**10)]
+def _features() -> PipelineModel:
+    """Both views' hashed features; nothing here is fitted."""
+    text = HashingTF(inputCol="_words", outputCol="_text", numFeatures=WORD_FEATURES, binary=True)
+    metadata = FeatureHasher(inputCols=["_source", "_lang", "_size", "_layout"], outputCol="_metadata", numFeatures=2**10)
+    return PipelineModel([text, metadata])
 
 
 def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
@@ -76,7 +79,7 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = chosen.where("_label IS NOT NULL").orderBy("_turn", key).limit(LABELLED)
     open_ = chosen.where("_label IS NULL").orderBy("_turn", key).limit(UNLABELLED)
     pool = F.broadcast(known.union(open_).checkpoint())  # at most 20,000 rows of three numbers
-    features = PipelineModel([*TEXT_STAGES, *METADATA_STAGES])
+    features = _features()
     rows = features.transform(views(docs.join(pool.select(key), key, "left_semi"), key, text)).select(key, "_text", "_metadata").join(pool, key).checkpoint()
     kinds = [r[0] for r in rows.where("_label IS NOT NULL").select("_label").distinct().collect()]
     if len(kinds) < 2:

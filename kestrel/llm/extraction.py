@@ -41,6 +41,8 @@ BOILERPLATE = re.compile(
     r"^(?:nav|navbar|navigation|menu|header|masthead|footer|aside|sidebar|form|dialog|button|ad|ads|advert|adverts|advertisement|banner|sponsor|sponsored|promo|promotion|cookie|cookies|consent|notice|notices|alert|popup|modal|newsletter|subscribe|signup|login|search|share|social|related|recommended|breadcrumb|breadcrumbs|pagination|pager|comment|comments|commentlist|respond|disqus|replies|reply|widget|toolbar|copyright|legal)$"
 )
 UNKNOWN = 1.0
+#: A block of boilerplate is left out anyway, so it costs the region around it no more than this.
+GAP = -0.5
 
 
 @dataclass
@@ -157,7 +159,7 @@ def main_text(page: str | None, scores: Scores) -> str:
     values = [scores.word(b.around) for b in blocks]
     best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
     for i, (b, value) in enumerate(zip(blocks, values, strict=True)):
-        gain = value * (b.words.count(" ") + 1)
+        gain = max(value * (b.words.count(" ") + 1), GAP)
         if total - scores.tag * b.tags <= 0:
             start, total = i, 0.0
         else:
