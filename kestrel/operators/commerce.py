@@ -13,8 +13,7 @@ so Spark combines rows map-side before the shuffle and a hot key (one item is in
 one member may hold a third) never lands whole in one task. Aggregates that end in a small
 dimension are pre-aggregated on the fact side before joining. Joins to the item timeline and the
 code lists are left to Spark's size-checked broadcast (``autoBroadcastJoinThreshold`` at plan
-time, AQE at run time); beyond that size they fall back to sort-merge joins that AQE splits
-when a key is skewed.
+time, AQE at run time); beyond that size they fall back to sort-merge joins.
 """
 
 from __future__ import annotations
@@ -96,49 +95,45 @@ def with_rank(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def item_periods(versions: DataFrame, pick: list[str]) -> DataFrame:
+    """The item timeline without overlaps: ``_item``, ``_from``, ``_until`` and the version in force then.
+
+    Every start and end of a version cuts its item's timeline. Among versions that cover a piece, the
+    latest ``valid_from_date`` wins, then the larger cost; the other picked columns only make exact
+    ties deterministic. Pieces that no version covers are left out.
+    """
+    v = versions.where(F.col("valid_from_date").isNotNull()).select("item_code", "valid_to_date", *pick)
+    cuts = v.select("item_code", F.explode(F.array("valid_from_date", "valid_to_date")).alias("_from"))
+    pieces = cuts.where(F.col("_from").isNotNull()).distinct().select(
+        F.col("item_code").alias("_item"), "_from",
+        F.lead("_from").over(Window.partitionBy("item_code").orderBy("_from")).alias("_until"),
+    )
+    covers = (
+        (F.col("item_code") == F.col("_item"))
+        & (F.col("valid_from_date") <= F.col("_from"))
+        & (F.col("valid_to_date").isNull() | (F.col("_from") < F.col("valid_to_date")))
+    )
+    order = dict.fromkeys(["valid_from_date"] + [c for c in ("cost",) if c in pick] + pick)
+    best = F.max_by(F.struct(*pick), F.struct(*order))
+    return pieces.join(v, covers).groupBy("_item", "_from", "_until").agg(best.alias("_ver"))
+
+
 def version_at(events: DataFrame, versions: DataFrame, at: str, keep: list[str], pick: list[str]) -> DataFrame:
-    """Interval join: for each event, the item version valid at ``events[at]``.
+    """Interval join: for each distinct event, the item version valid at ``events[at]``.
 
     A version is valid when ``valid_from_date <= at`` and (``valid_to_date`` is NULL or
     ``at < valid_to_date``): half-open, so an event on a boundary takes the newer version. With
     overlapping versions the latest ``valid_from_date`` wins, then the larger cost. Events without a
     valid version keep NULL version columns.
 
-    ``events`` may hold repeated identical rows per ``trn_id``; the final aggregate both removes
-    them and picks the version, so the whole operator costs one shuffle on ``trn_id``. The join
-    itself is an equi-join on ``item_code`` with a range filter, never a nested loop.
+    The small item timeline is made free of overlaps first, so an event meets one version at most
+    and needs no aggregate afterwards. The join is an equi-join on ``item_code`` with a range
+    filter, never a nested loop.
     """
-    v = versions.select(
-        F.col("item_code").alias("_v_item"),
-        F.col("valid_from_date").alias("_v_from"),
-        F.col("valid_to_date").alias("_v_to"),
-        *[F.col(c).alias(f"_v_{c}") for c in pick if c != "valid_from_date"],
-    )
-    e = events.select(*dict.fromkeys(["trn_id", "item_code", at] + keep))
-    cond = (
-        (e["item_code"] == v["_v_item"])
-        & (v["_v_from"] <= e[at])
-        & (v["_v_to"].isNull() | (e[at] < v["_v_to"]))
-    )
-    joined = e.join(v, cond, "left")
-    chosen_fields = [F.col("_v_from").alias("valid_from_date")] + [
-        F.col(f"_v_{c}").alias(c) for c in pick if c != "valid_from_date"
-    ]
-    # latest start, then larger cost; the other picked columns only make exact ties deterministic
-    order = F.struct(
-        F.col("_v_from"),
-        F.col("_v_cost") if "cost" in pick else F.lit(None),
-        *[F.col(f"_v_{c}") for c in pick if c not in ("valid_from_date", "cost")],
-    )
-    carry = [c for c in dict.fromkeys(["item_code", at] + keep) if c != "trn_id"]
-    return (
-        joined.groupBy("trn_id")
-        .agg(
-            *[F.any_value(c).alias(c) for c in carry],
-            F.max_by(F.struct(*chosen_fields), order).alias("_ver"),
-        )
-        .select("trn_id", *carry, *[F.col(f"_ver.{c}").alias(c) for c in pick])
-    )
+    e = distinct_transactions(events, "item_code", at, *keep)
+    p = item_periods(versions, pick)
+    inside = (e["item_code"] == p["_item"]) & (p["_from"] <= e[at]) & (p["_until"].isNull() | (e[at] < p["_until"]))
+    return e.join(p, inside, "left").select(*e.columns, *[F.col(f"_ver.{c}").alias(c) for c in pick])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -59,6 +59,8 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -
     edges = edges.select("node", "contact").distinct().checkpoint()
     for _ in range(max_rounds):
         contact_min = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("c_label"))
+        # once stored, it is a plain side of the next join, which Spark then splits at a contact that very many share
+        contact_min = contact_min.checkpoint()
         offered = edges.join(contact_min, "contact").groupBy("node").agg(F.min("c_label").alias("offer"))
         spread = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
@@ -95,7 +97,7 @@ def applicant_identity_clusters(apps: DataFrame) -> DataFrame:
         "node", F.concat(F.lit("p:"), "p").alias("contact")
     )
     labels = connected_labels(emails.unionByName(phones), nodes.select("node", "key"))
-    sizes = labels.groupBy("label_key").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = labels.groupBy("label_key").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return nodes.join(labels, "node").join(sizes, "label_key").select(
         *IDENTITY, F.col("label_key").alias("cluster_key"), "cluster_size"
     )

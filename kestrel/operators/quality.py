@@ -189,8 +189,8 @@ def item_version_overlaps(items: DataFrame, bucket_days: int = 30) -> DataFrame:
             "item_code", F.col("valid_from_date").alias("earlier_from"), F.col("valid_to_date").alias("earlier_to"),
             F.col("valid_from_date").alias("later_from"), F.col("valid_to_date").alias("later_to"),
         ).limit(0)
-    # an open period is listed up to the bucket of the latest start: no later version starts after it
-    end_bucket = F.coalesce(F.col("_b1"), bucket_of_literal(last_start, width))
+    # no version starts after the latest start, so periods are listed up to its bucket at most
+    end_bucket = F.least("_b1", bucket_of_literal(last_start, width))
     earlier = versions.select(
         "item_code", F.explode(F.sequence("_b0", F.greatest("_b0", end_bucket))).alias("_b"),
         F.col("valid_from_date").alias("earlier_from"), F.col("valid_to_date").alias("earlier_to"), F.col("_o").alias("_ao"),

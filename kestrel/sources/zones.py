@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,36 +42,34 @@ def write_routes(
     """Write each route of ``rows`` per run, replacing those runs' folders in every route.
 
     ``runs`` names the runs being (re)processed; by default the runs present in ``rows``. Each
-    row is tagged with the routes it belongs to and all routes are written by one parallel job
-    (no ``repartition(1)``), partitioned by route and run; only the (route, run) folders present
-    are replaced. A run with no rows in a route then gets an empty folder, so a route never keeps
-    rows from an earlier attempt of the same run.
+    row is tagged with the routes it belongs to and one parallel job writes all routes, partitioned
+    by route and run, and notes which (route, run) folders it wrote. Where an earlier attempt of
+    these runs left rows in a route that has none now, an empty folder replaces them.
     """
     spark = rows.sparkSession
     tags = F.array_compact(F.array(*[F.when(cond(), F.lit(name)) for name, cond in routes.items()]))
     # rebalance by (route, run): AQE sizes the write tasks, splitting a run that holds a large
     # share of the rows and merging small ones, so files are few and written in parallel
     tagged = rows.select("*", F.explode(tags).alias(ROUTE)).hint("rebalance", ROUTE, "run_id")
-    cached = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            cached.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ROUTE, "run_id")
-            .parquet(stage_root)
-        )
-        # (route, run) pairs that were written: one row per pair, bounded by the batch's runs
-        written = {(r[ROUTE], r["run_id"]) for r in cached.select(ROUTE, "run_id").distinct().collect()}
-        targets = {r for _, r in written} if runs is None else set(runs)
-        empty_schema = rows.drop("run_id").schema
-        for name in routes:
-            for run in sorted(targets):
-                if (name, run) not in written:
-                    spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                        f"{route_path(stage_root, name)}/run_id={run}"
-                    )
-    finally:
-        cached.unpersist()
+    seen = Observation()
+    (
+        # one value per route and run, so what reaches the driver is bounded by the batch's runs
+        tagged.observe(seen, F.collect_set(F.concat_ws("/", ROUTE, "run_id")).alias("folders"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(ROUTE, "run_id")
+        .parquet(stage_root)
+    )
+    written = {tuple(folder.split("/", 1)) for folder in seen.get["folders"] if "/" in folder}
+    targets = sorted({run for _, run in written} if runs is None else set(runs))
+    for name in routes:
+        silent = [run for run in targets if (name, run) not in written]
+        if silent:
+            old = read_route(spark, stage_root, name, rows.schema).where(F.col("run_id").isin(silent))
+            for row in old.select("run_id").distinct().collect():
+                spark.createDataFrame([], rows.drop("run_id").schema).write.mode("overwrite").parquet(
+                    f"{route_path(stage_root, name)}/run_id={row['run_id']}"
+                )
 
 
 def route_path(stage_root: str, route: str) -> str:
