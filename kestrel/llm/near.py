@@ -12,8 +12,14 @@ band is as wide as texts that reach it can be shifted, so it loses none.
 
 Copies of a text are merged first and take no part in the search. Among sharers of a sketch, all are
 compared with a few of them, not each with each; later rounds take others wherever sharers are
-not linked yet, until a round links nothing new. So a sketch that a third of all documents share
+not linked yet, until a round links few. So a sketch that a third of all documents share
 costs a few comparisons a document and round.
+
+Where sharers of a sketch are still apart then, a last pass finds every pair that may yet reach the
+threshold. With the shingles of all texts in one order, rare ones first, the first shingle that two
+texts share bounds how many they can share: those from there on. Near copies must meet at a shingle
+whose bound is high enough, so no pair is lost, while texts around one long common passage, whose
+own parts come first, don't meet.
 """
 
 from __future__ import annotations
@@ -33,6 +39,8 @@ SHINGLE, ORDERS, KEPT = 5, 12, 3
 SIMILARITY = 0.8
 #: Sharers of a sketch that all its other sharers are compared with in one round.
 CHOSEN = 4
+#: Rounds go on while they link more than this share of the texts; the last pass finds the other links.
+FEW = 0.01
 
 _LAST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -137,6 +145,47 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([batch.column(0).slice(part.first, len(part)), pa.array(rows, pa.binary())], ["id", "shingles"])
 
 
+def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a batch's ``id``, ``class``, ``size`` and ``shingles``."""
+    for batch in batches:
+        for row in range(0, len(batch), 256):
+            part = batch.slice(row, 256)
+            texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in part.column(3)]
+            count = np.array([len(t) for t in texts])
+            at = pa.array(np.repeat(np.arange(len(part)), count))
+            tokens = pa.array(np.concatenate(texts).astype(np.int64))
+            yield pa.record_batch(
+                [part.column(0).take(at), part.column(1).take(at), part.column(2).take(at), pa.array(np.repeat(count, count).astype(np.int32)), tokens],
+                ["id", "class", "size", "n", "token"],
+            )
+
+
+def possible_pairs(members: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """``other`` and ``id`` of all ``members`` of different classes whose texts may align to ``threshold``.
+
+    ``members`` has ``id`` and ``class``, ``bodies`` the ``shingles`` of each id. Shingles that one
+    class alone has can't join two classes; they count as the rarest and get no rows.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+    sizes = members.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
+    texts = members.join(sizes, "class").join(bodies, "id").select("id", "class", "size", "shingles")
+    tokens = texts.mapInArrow(_token_rows, f"id {kind}, class {kind}, size long, n int, token long")
+    found = tokens.groupBy("token").agg(
+        F.count(F.lit(1)).alias("often"), F.min("class").alias("_a"), F.max("class").alias("_b"), F.max(F.struct("size", "class"))["class"].alias("largest")
+    )
+    found = found.where("_a < _b").select("token", "often", "largest").checkpoint()
+    ordered = tokens.join(found, "token").groupBy("id", "class", "n").agg(F.sort_array(F.collect_list(F.struct("often", "token", "largest"))).alias("order"))
+    placed = ordered.select("id", "class", "n", F.size("order").alias("_all"), F.posexplode("order").alias("_at", "_one"))
+    # shingles from this one on, itself included: the most that a text can share with one it first meets here
+    placed = placed.select("id", "class", "n", (F.col("_all") - F.col("_at")).alias("rest"), "_one.token", "_one.largest")
+    placed = placed.where(F.col("rest") >= threshold * F.col("n") - 1e-6).checkpoint()
+    # of two classes, one isn't the largest at the shingle, so the largest needn't meet itself
+    a, b = placed.where("class != largest").alias("a"), placed.alias("b")
+    enough = F.least("a.rest", "b.rest") * (1 + threshold) >= threshold * (F.col("a.n") + F.col("b.n")) - 1e-6
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.class") != F.col("b.class")) & enough)
+    return pairs.select(F.least("a.id", "b.id").alias("other"), F.greatest("a.id", "b.id").alias("id")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id that links (``id``, ``other``) connect it with; roots have no row.
 
@@ -191,6 +240,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         return both.mapInArrow(align, f"id {kind}, other {kind}, near boolean")
 
     labels = nodes.select("id", F.col("id").alias("class"))
+    few = FEW * nodes.count()
     tested = None
     turn = 0
     while True:
@@ -205,10 +255,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
             pairs = pairs.join(tested, ["id", "other"], "left_anti")
         found = compare(pairs).checkpoint()
         tested = found if tested is None else tested.unionByName(found).checkpoint()
-        if found.where("near").isEmpty():
+        linked = found.where("near").count()
+        if linked == 0:
             break
         labels = nodes.join(components(tested.where("near")), "id", "left").select("id", F.coalesce("root", "id").alias("class")).checkpoint()
+        if linked <= few:
+            break
         turn += 1
+    placed = sharers.join(labels, "id")
+    apart = placed.groupBy("sketch").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b").select("sketch")
+    members = placed.join(apart, "sketch").select("id", "class").distinct().checkpoint()
+    found = compare(possible_pairs(members, bodies, threshold).join(tested, ["id", "other"], "left_anti")).where("near").checkpoint()
+    if not found.isEmpty():
+        links = tested.where("near").unionByName(found)
+        labels = nodes.join(components(links), "id", "left").select("id", F.coalesce("root", "id").alias("class"))
     classes = merged.select("same", "same2", "first").join(labels, F.col("first") == F.col("id"), "left")
     classes = classes.select("same", "same2", F.coalesce("class", "first").alias("class_id"))
     found = rows.select("id", "same", "same2").join(classes, ["same", "same2"])

@@ -75,6 +75,15 @@ def test_near_duplicates(docs):
     assert near.near_duplicates(empty(docs)).count() == 0
 
 
+def test_near_duplicates_around_a_common_passage(spark):
+    # made-up texts: all hold one passage, and only two and two have half of their own words in common too
+    passage = words(1, 300)
+    texts = [" ".join(passage + words(1000 + i // 2, 44) + words(2000 + i, 36)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(400)}
+
+
 def test_mix_meets_targets(docs):
     size = mixing.word_count(F.col("text"))
     mixed = mixing.mix(docs, size=size, weights=[5, 2, 1], preference=mixing.longer_first(size))
