@@ -179,6 +179,25 @@ def test_csv_quotes_and_malformed_rows(spark, scratch):
     assert [r.line for r in src.malformed_rows(spark, f"{scratch}/in").collect()] == ["Bob, Jr.,b@x.com,1990-01-02,91234567"]
 
 
+def test_hourly_run_lands_or_rejects_every_row(spark, scratch):
+    from kestrel.plans.membership import hourly_run
+    from kestrel.sources import applications as src
+
+    # applicants are made up for the test; two rows have a value too many or too few
+    good, bad = ["Ann Lee,ann@x.com,1990-01-02,91234567", "Bo Tan,bo@x.com,,"], ["Bob, Jr.,b@x.com,1990-01-02,91234567", "Cy Ng,cy@x.com"]
+    write(f"{scratch}/in/a.csv", HEADER + "\n".join([good[0], *bad]) + "\n")
+    write(f"{scratch}/in/sub/b.csv", HEADER + good[1] + "\n")
+    write(f"{scratch}/fixed/a.csv", HEADER + good[0] + "\n")
+    rejected = lambda: sorted((r.run_id, r.line) for r in spark.read.schema(src.REJECT_SCHEMA).parquet(f"{scratch}/raw_rejects").collect())
+    for run in ("20220101_00", "20220101_01"):
+        hourly_run(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/stage", run)
+        landed = src.run_batch_scan(spark, f"{scratch}/raw", run).count()
+        assert landed == len(good) and [line for r, line in rejected() if r == run] == bad
+    # delivered again without the malformed rows
+    hourly_run(spark, f"{scratch}/fixed", f"{scratch}/raw", f"{scratch}/stage", "20220101_00")
+    assert rejected() == [("20220101_01", line) for line in bad]
+
+
 def test_export_keeps_empty_text(spark, scratch):
     from kestrel.sources.exports import read_csv, write_csv
 
