@@ -1,14 +1,16 @@
 """A quality classifier from few labels, by co-training.
 
 Two logistic regressions see different sides of a document: one the words and word shapes of its text,
-the other its metadata (source, language, size, layout). Each round, both score unlabelled
-documents, and each hands the ones it is surest of, with its verdict as a pseudo-label, to the other
-one's training rows. At the end both are calibrated on labelled documents that neither has learned from, and
-their log odds are added. All documents are then scored where they lie.
+the other its metadata (source, language, size, layout). Each round, both score all unlabelled
+documents, and each hands the ones it is surest of, a share of every source and verdict, with its
+verdict as a pseudo-label to the other one's training rows. At the end both are calibrated on labelled documents that neither has learned from, and
+their log odds are added. The features of all documents are made once and kept in a fresh shared folder.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
@@ -16,10 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import shared_dir
+from kestrel.session import run_dir
 
-#: Documents used for learning, at most: the ones whose keys have the smallest hashes.
-LABELLED, UNLABELLED = 10_000, 10_000
+#: Labelled documents used for learning, at most: the ones whose keys have the smallest hashes.
+LABELLED = 10_000
 ROUNDS, SHARE, SURE = 3, 0.1, 0.95
 WORD_FEATURES = 2**14
 
@@ -64,6 +66,17 @@ def _odds(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFra
     return model.transform(rows).withColumn(name, vector_to_array("_raw")[1]).drop("_raw", "_p", "_guess")
 
 
+def surest(scored: DataFrame, odds: str) -> DataFrame:
+    """Of each ``_source`` and verdict the SHARE of rows with the clearest ``odds``, if SURE, with the verdict as ``_label``.
+
+    Equal odds are told apart by ``_turn``. The limits come from an aggregate, so no source is gathered in one task.
+    """
+    random = F.shiftrightunsigned("_turn", 12) / F.lit(2.0**52)
+    judged = scored.withColumn("_label", (F.col(odds) > 0).cast("double")).withColumn("_clear", F.abs(F.col(odds)) + random * 1e-9)
+    limits = judged.groupBy("_source", "_label").agg(F.percentile_approx("_clear", 1 - SHARE, 1000).alias("_limit"))
+    return judged.join(limits, ["_source", "_label"]).where((F.col("_clear") >= F.col("_limit")) & (F.abs(F.col(odds)) >= math.log(SURE / (1 - SURE))))
+
+
 def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """``key``, ``score`` (probability of good quality), both views' ``text_odds`` and ``metadata_odds``, and ``kept``.
 
@@ -73,40 +86,35 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     likely bad than good.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
     once = labels.where("quality IS NOT NULL").groupBy(key).agg(F.min("quality").alias("_label"), F.max("quality").alias("_most")).where("_label = _most")
-    chosen = docs.select(key).join(once.select(key, F.col("_label").cast("double")), key, "left").withColumn("_turn", F.xxhash64(key)).distinct()
-    known = chosen.where("_label IS NOT NULL").orderBy("_turn", key).limit(LABELLED)
-    open_ = chosen.where("_label IS NULL").orderBy("_turn", key).limit(UNLABELLED)
-    pool = F.broadcast(known.union(open_).checkpoint())  # at most 20,000 rows of three numbers
-    features = _features()
-    rows = features.transform(views(docs.join(pool.select(key), key, "left_semi"), key, text)).select(key, "_text", "_metadata").join(pool, key).checkpoint()
-    kinds = [r[0] for r in rows.where("_label IS NOT NULL").select("_label").distinct().collect()]
+    made = _features().transform(views(docs, key, text)).select(key, "_source", "_text", "_metadata", F.xxhash64(key).alias("_turn"))
+    folder = run_dir(spark, "quality-features")
+    made.join(once.select(key, F.col("_label").cast("double")), key, "left").write.parquet(folder)
+    every = spark.read.parquet(folder)
+    known = every.where("_label IS NOT NULL").select("_turn", key).distinct().orderBy("_turn", key).limit(LABELLED)
+    rows = every.join(F.broadcast(known.select(key)), key, "left_semi").select(key, "_text", "_metadata", "_turn", "_label").checkpoint()
+    kinds = [r[0] for r in rows.select("_label").distinct().collect()]
     if len(kinds) < 2:
         good = F.lit(float(kinds[0]) if kinds else 1.0)
         return docs.select(key, good.alias("score"), F.lit(0.0).alias("text_odds"), F.lit(0.0).alias("metadata_odds"), (good >= 0.5).alias("kept"))
 
     held_out = F.pmod("_turn", F.lit(4)) == 0
-    train = rows.where(F.col("_label").isNotNull() & ~held_out).withColumn("_weight", F.lit(1.0))
-    test = rows.where(F.col("_label").isNotNull() & held_out)
-    unlabelled = rows.where("_label IS NULL").drop("_label")
+    train = rows.where(~held_out).withColumn("_weight", F.lit(1.0))
+    test = rows.where(held_out)
+    unlabelled = every.where("_label IS NULL").drop("_label")
+    n_train = train.count()
     taught = {"_text": train, "_metadata": train}
     models = {v: _fit(train, v) for v in taught}
     for _ in range(rounds):
-        scored = unlabelled
-        for view, model in models.items():
-            scored = _odds(model, scored, f"odds{view}")
-        scored = scored.checkpoint()
         for teacher, pupil in (("_text", "_metadata"), ("_metadata", "_text")):
-            chance = 1 / (1 + F.exp(-F.col(f"odds{teacher}")))
-            sure = scored.where(F.greatest(chance, 1 - chance) >= SURE).orderBy(F.abs(F.col(f"odds{teacher}")).desc(), key).limit(int(SHARE * UNLABELLED))
-            lessons = sure.select(key, "_text", "_metadata", "_turn", (F.col(f"odds{teacher}") > 0).cast("double").alias("_label"), F.lit(0.5).alias("_weight"))
-            taught[pupil] = train.unionByName(lessons)
-        models = {v: _fit(rows.checkpoint(), v) for v, rows in taught.items()}
+            lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_text", "_metadata", "_turn", "_label").checkpoint()
+            # however many there are, they weigh half as much as the labelled rows at most
+            weight = 0.5 * min(1.0, n_train / max(1, lessons.count()))
+            taught[pupil] = train.unionByName(lessons.withColumn("_weight", F.lit(weight)))
+        models = {v: _fit(rows, v) for v, rows in taught.items()}
 
     both = VectorAssembler(inputCols=["text_odds", "metadata_odds"], outputCol="_both")
     judge = lambda rows: both.transform(_odds(models["_metadata"], _odds(models["_text"], rows, "text_odds"), "metadata_odds"))
     combined = LogisticRegression(featuresCol="_both", labelCol="_label", regParam=0.001, rawPredictionCol="_raw", probabilityCol="_p", predictionCol="_guess").fit(judge(test))
-    every = judge(features.transform(views(docs, key, text)).drop("_words"))
     good = vector_to_array("_p")[1]
-    return combined.transform(every).select(key, good.alias("score"), "text_odds", "metadata_odds", (good >= 0.5).alias("kept"))
+    return combined.transform(judge(every)).select(key, good.alias("score"), "text_odds", "metadata_odds", (good >= 0.5).alias("kept"))

@@ -195,6 +195,17 @@ def test_classifier_on_held_out_rows(spark):
     assert sum(found[i] == (i % 3 != 0) for i in range(200, 400)) >= 190
 
 
+def test_every_source_and_verdict_teaches(spark):
+    # source a has nearly all rows and the clearest odds; b and c have a few rows each
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id", "xxhash64(id) AS _turn", "CASE WHEN id < 20 THEN 'b' WHEN id < 40 THEN 'c' ELSE 'a' END AS _source",
+        "IF(id % 2 = 0, 1, -1) * CASE WHEN id < 40 THEN 4D WHEN id % 4 < 2 THEN 9D ELSE 1D END AS odds",
+    )
+    found = {(r["_source"], r["_label"]): r["count"] for r in cotraining.surest(rows, "odds").groupBy("_source", "_label").count().collect()}
+    assert set(found) == {(s, v) for s in "abc" for v in (0.0, 1.0)}
+    assert all(found["a", v] == pytest.approx(1500, rel=0.05) for v in (0.0, 1.0))
+
+
 def test_edited_digest_matches_python(spark, docs):
     rows = sketch.with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id", ["text"], {"n": F.length("text")}, block=4).collect()
     texts = sorted(texts_of(docs).items())
