@@ -8,8 +8,8 @@ target is reached (Rosén's Pareto sampling, with the size fixed in words instea
 The random number is a hash of the document's key, so reruns agree and any task can recompute it.
 
 No source is ever gathered in one task. A histogram of ranks per source, combined before its
-shuffle, finds how far down the order the target reaches; only the next thousand documents of each
-source are then looked at one by one, to come as near the target as whole documents allow.
+shuffle, finds how far down the order the target reaches. Further histograms, finest where the last one
+ended, go on with the documents that still fit, until the target is met or none is left that fits.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from kestrel.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BITS, BIN_BITS = 50, 12
-FILL = 1000
 #: A table of one row per source is sent to every task up to this many rows (about 8 KB each at most).
 BROADCAST_SOURCES = 2000
 
@@ -153,30 +152,39 @@ def mix(
         .drop("_s", "_bins", "_taken")
         .checkpoint()
     )
-    # Then documents are taken in order wherever they still fit. Equal ranks (repeated keys) count as one.
-    order = F.row_number().over(Window.partitionBy("source").orderBy("_rank"))
-    following = (
-        ranked(slim, cuts)
-        .where((F.col("_size") > 0) & (F.col("_left") > 0) & (F.col("_rank") >= F.col("_cut")))
-        .withColumn("_n", order)
-        .where(F.col("_n") <= FILL)
-        .groupBy("source", "_left", "_rank")
-        .agg(F.sum("_size").alias("_words"))
-        .groupBy(F.col("source").alias("_s"), "_left")
-        .agg(F.sort_array(F.collect_list(F.struct("_rank", "_words"))).alias("_next"))
-    )
-    empty = F.struct(F.col("_left").cast("double").alias("left"), F.array().cast("array<bigint>").alias("ranks"))
-    fill = F.aggregate(
-        "_next",
-        empty,
-        lambda a, x: F.when(
-            x["_words"] <= a["left"],
-            F.struct((a["left"] - x["_words"]).alias("left"), F.concat(a["ranks"], F.array(x["_rank"])).alias("ranks")),
-        ).otherwise(a),
-    )["ranks"]
-    extra = following.select("_s", fill.alias("_extra"))
-    final = cuts.join(extra, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s").checkpoint()
-    sampled = (F.col("_size") > 0) & ((F.col("_rank") < F.col("_cut")) | F.coalesce(F.array_contains("_extra", F.col("_rank")), F.lit(False)))
+    # Then documents are taken in order wherever they still fit. Bins grow with their distance from where the last
+    # histogram ended, so each one finds the next place to stop more closely. Equal ranks (repeated keys) count as one.
+    span = "array<struct<start:bigint,stop:bigint,most:bigint>>"
+    final = cuts.withColumns({"_left": F.floor("_left").cast("long"), "_from": F.col("_cut"), "_spans": F.array().cast(span)}).checkpoint()
+    far = F.col("_rank") - F.col("_from")
+    bits = F.greatest(F.length(F.bin(far)) - 7, F.lit(0))
+    start = F.col("_from") + F.call_function("shiftleft", F.call_function("shiftright", far, bits), bits)
+    while True:
+        fitting = ranked(slim, final).where((F.col("_size") > 0) & (F.col("_size") <= F.col("_left")) & (F.col("_rank") >= F.col("_from")))
+        bins = fitting.groupBy("source", "_left", start.alias("_start"), bits.alias("_bits")).agg(F.sum("_size").alias("_words"))
+        upto = F.sum("_words").over(Window.partitionBy("source").orderBy("_start"))
+        fits_whole = F.col("_upto") <= F.col("_left")
+        ends = (
+            bins.withColumn("_upto", upto)
+            .groupBy(F.col("source").alias("_s"))
+            .agg(F.max(F.when(fits_whole, F.col("_upto"))).alias("_taken"), F.min(F.when(~fits_whole, F.struct("_start", "_bits"))).alias("_over"))
+            .checkpoint()
+        )
+        if ends.isEmpty():
+            break
+        stop = F.coalesce("_over._start", F.lit(2**RANK_BITS))
+        taken = F.array(F.struct(F.col("_from").alias("start"), stop.alias("stop"), F.col("_left").alias("most"))).cast(span)
+        final = (
+            final.join(ends.withColumn("_found", F.lit(True)), F.col("source").eqNullSafe(F.col("_s")), "left")
+            .withColumn("_spans", F.when(F.col("_taken") > 0, F.concat("_spans", taken)).otherwise(F.col("_spans")))
+            # a single rank that doesn't fit is passed over
+            .withColumn("_from", F.when(F.col("_found"), stop + F.coalesce((F.col("_over._bits") == 0).cast("long"), F.lit(0))).otherwise(F.lit(2**RANK_BITS)))
+            .withColumn("_left", F.col("_left") - F.coalesce("_taken", F.lit(0)))
+            .drop("_s", "_taken", "_over", "_found")
+            .checkpoint()
+        )
+    filled = F.exists("_spans", lambda x: (F.col("_rank") >= x["start"]) & (F.col("_rank") < x["stop"]) & (F.col("_size") <= x["most"]))
+    sampled = (F.col("_size") > 0) & ((F.col("_rank") < F.col("_cut")) | F.coalesce(filled, F.lit(False)))
     copies = F.when(F.col("_size") > 0, F.col("_whole") + sampled.cast("long")).otherwise(F.lit(0))
     return ranked(rows, final).select("_row.*", F.col("_size").alias("size"), "source_size", "target", copies.cast("long").alias("copies"))
 

@@ -101,6 +101,14 @@ def test_mix_meets_targets(docs):
     assert mixing.mix(empty(docs), size=size, weights=[1]).count() == 0
 
 
+def test_mix_goes_on_after_a_long_document(spark):
+    # one document is longer than the next thousands together, wherever it comes in the order
+    docs = spark.range(20_001).selectExpr("id AS doc_id", "'s' AS source", "IF(id = 0, 15000, 1) AS n")
+    for seed in range(3):
+        mixed = mixing.mix(docs, size=F.col("n"), weights=[1], share=0.4, seed=seed)
+        assert mixed.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] == int(0.4 * 35_000)
+
+
 def test_statistics_and_decision_list(spark, docs):
     texts = texts_of(docs)
     for r in rules.statistics(docs).collect():
