@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import cotraining, extraction, mixing, near, packing, records, repeats, rules, sketch, urls
+from kestrel.llm import cotraining, extraction, mixing, near, packing, phrases, records, repeats, rules, sharding, urls
 from kestrel.llm.tokens import tokenizer_file
 from kestrel.session import run_dir, shared_dir
 from kestrel.sources.tables import read_table
@@ -29,29 +29,6 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
-def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's fingerprint, and how it likens the text to an edited copy and to the next document.
-
-    The edited copy ends with the next document's beginning in place of its own second half, so the
-    job also shows how far fingerprints tell a half-changed text from a copy.
-    """
-    docs = read_table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = sketch.with_next(docs, "doc_id", ["text"], {"print": sketch.sketch(F.col("text"))})
-    changed = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_text", F.lit(1), changed))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"))
-    rows = rows.withColumn("edited_print", sketch.sketch(F.col("edited")))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        sketch.as_text(F.col("print")).alias("fingerprint"),
-        sketch.as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        sketch.resemblance(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        sketch.resemblance(F.col("print"), F.col("next_print")).alias("near_next"),
-    )
-
-
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     return urls.judge_urls(read_table(spark, tables, "pages").select("page_id", "url"), URL_RULES)
@@ -96,3 +73,18 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labelled ones."""
     return cotraining.score(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def document_shards(spark: SparkSession, tables: str, shards: int = 16) -> DataFrame:
+    """Each document's place in one of 16 files of nearly equal size."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    docs = read_table(spark, tables, "documents").select("doc_id", text).select(
+        "doc_id", "text", (F.octet_length("text") + 1).alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    )
+    found = sharding.into_shards(docs, shards)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables, "documents"))

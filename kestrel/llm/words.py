@@ -88,8 +88,8 @@ class TextSlice:
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def text_slices(column: pa.Array) -> Iterator[TextSlice]:
-    """The texts of a string column, NULL as empty, in slices of about ``SLICE_BYTES``."""
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """The texts of a string column, NULL as empty, in slices of about ``slice_bytes``."""
     column = column.cast(pa.large_string()).fill_null("")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -98,7 +98,7 @@ def text_slices(column: pa.Array) -> Iterator[TextSlice]:
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + slice_bytes, "right")) - 1)
         yield TextSlice(first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
         first = last
 
