@@ -33,22 +33,22 @@ def range_of(place: Column, borders: list[int]) -> Column:
     bits = len(borders).bit_length()
     padded = F.lit(borders + [2**63 - 1] * (2**bits - 1 - len(borders))).cast("array<bigint>")
     step = lambda at, width: F.when(F.element_at(padded, at + width) <= place, at + width).otherwise(at)
-    return F.aggregate(F.lit([2**b for b in reversed(range(bits))]), F.lit(0), step) if bits else F.lit(0)
+    return F.aggregate(F.lit([2**b for b in reversed(range(bits))]), F.lit(0), step)
 
 
 def splitters(rows: DataFrame, size: str) -> list[int]:
     """Borders of ranges of about equal weight; a row weighs its share of all rows and of all bytes."""
     n, total = rows.agg(F.count("*"), F.sum(size)).first()
     if not n:
-        return []
+        return [-(2**63)]
     weight = 1 + F.col(size) * (n / max(total, 1))
     fair = 2 * n / RANGES
     sampled = F.greatest(weight, F.lit(fair / SAMPLES))  # what a sampled row stands for
     chance = F.shiftrightunsigned(F.xxhash64("_place", F.lit("sample")), 11) / F.lit(2.0**53)
-    borders: list[int] = []
+    borders = [-(2**63)]
     for bits in (DOCUMENT_BITS, ROW_BITS, 0):
         ranged = rows.withColumn("_range", range_of(F.col("_place"), borders))
-        full = ranged.groupBy("_range").agg(F.sum(weight).alias("_full")).where(F.col("_full") > (2 * fair if borders else 0))
+        full = ranged.groupBy("_range").agg(F.sum(weight).alias("_full")).where(F.col("_full") > (2 * fair if len(borders) > 1 else 0))
         drawn = ranged.where(chance * sampled < weight).join(F.broadcast(full), "_range").select("_range", "_place", sampled.alias("_weight"))
         # the sample is bounded, so a window over one range or even all of it is small
         passed = F.sum("_weight").over(Window.partitionBy("_range").orderBy("_place"))
