@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import shared_dir
+from kestrel.sources.snapshots import new_snapshot
 
 #: Ranges aimed at, and sampled rows for each. Both bound what the driver sees: at most twice as many borders.
 RANGES, SAMPLES = 1000, 20
@@ -33,23 +34,25 @@ def range_of(place: Column, borders: list[int]) -> Column:
     bits = len(borders).bit_length()
     padded = F.lit(borders + [2**63 - 1] * (2**bits - 1 - len(borders))).cast("array<bigint>")
     step = lambda at, width: F.when(F.element_at(padded, at + width) <= place, at + width).otherwise(at)
-    return F.aggregate(F.lit([2**b for b in reversed(range(bits))]), F.lit(0), step)
+    return F.aggregate(F.lit([2**b for b in reversed(range(bits))]), F.lit(0), step) if bits else F.lit(0)
 
 
 def splitters(rows: DataFrame, size: str) -> list[int]:
     """Borders of ranges of about equal weight; a row weighs its share of all rows and of all bytes."""
     n, total = rows.agg(F.count("*"), F.sum(size)).first()
     if not n:
-        return [-(2**63)]
+        return []
     weight = 1 + F.col(size) * (n / max(total, 1))
     fair = 2 * n / RANGES
     sampled = F.greatest(weight, F.lit(fair / SAMPLES))  # what a sampled row stands for
     chance = F.shiftrightunsigned(F.xxhash64("_place", F.lit("sample")), 11) / F.lit(2.0**53)
-    borders = [-(2**63)]
+    borders: list[int] = []
     for bits in (DOCUMENT_BITS, ROW_BITS, 0):
         ranged = rows.withColumn("_range", range_of(F.col("_place"), borders))
-        full = ranged.groupBy("_range").agg(F.sum(weight).alias("_full")).where(F.col("_full") > (2 * fair if len(borders) > 1 else 0))
-        drawn = ranged.where(chance * sampled < weight).join(F.broadcast(full), "_range").select("_range", "_place", sampled.alias("_weight"))
+        if borders:
+            full = [r[0] for r in ranged.groupBy("_range").agg(F.sum(weight).alias("_full")).where(F.col("_full") > 2 * fair).collect()]
+            ranged = ranged.where(F.col("_range").isin(full))
+        drawn = ranged.where(chance * sampled < weight).select("_range", "_place", sampled.alias("_weight"))
         # the sample is bounded, so a window over one range or even all of it is small
         passed = F.sum("_weight").over(Window.partitionBy("_range").orderBy("_place"))
         steps = drawn.select("_range", F.shiftleft(F.shiftright("_place", bits), bits).alias("_border"), F.floor(passed / fair).alias("_step"))
@@ -69,7 +72,8 @@ def into_shards(rows: DataFrame, shards: int, size: str = "size", key: str = "do
     shared_dir(rows.sparkSession)
     columns = [c for c in rows.columns if c not in (text, size)]
     placed = rows.select(*columns, F.coalesce(F.col(size), F.lit(0)).cast("long").alias(size), place_of(F.col(text), F.col(key)).alias("_place")).checkpoint()
-    ranged = placed.withColumn("_range", range_of(F.col("_place"), splitters(placed, size)))
+    # read back from files, the range is a plain column: the optimizer can't repeat the search in the joins below
+    ranged = new_snapshot(rows.sparkSession, placed.withColumn("_range", range_of(F.col("_place"), splitters(placed, size))), "ranges")
 
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
     totals = ranged.groupBy("_range").agg(F.sum(size).alias("_bytes"), F.count("*").alias("_rows"))
