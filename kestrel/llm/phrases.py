@@ -26,8 +26,10 @@ from kestrel.session import shared_dir
 DEPTH = 4
 #: Bits that each leading word has in the order of pointers.
 KEY_BITS = (20, 16, 14, 13)
-#: Text bytes per task and group of pointers, the most groups, and the text bytes read to place their borders.
+#: Text bytes per group of pointers, the most groups, and the text bytes read to place their borders.
 ROUTE_BYTES, ROUTES, SAMPLE_BYTES = 8_000_000, 2**16, 16_000_000
+#: Text bytes whose pointers a task handles at once before they move.
+SLICE_BYTES = 4_000_000
 
 _BLANK, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BLANK[list(b" \t")] = True
@@ -72,7 +74,7 @@ def keys_of(words: pa.Array, phrases: np.ndarray) -> np.ndarray:
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, TextSlice]]:
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
-            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), ROUTE_BYTES):
+            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), SLICE_BYTES):
                 yield lang, texts
 
 
@@ -89,13 +91,23 @@ def route(batches: Iterator[pa.RecordBatch], borders: list[int]) -> Iterator[pa.
         to = np.searchsorted(np.array(borders, np.int64), keys_of(words, phrases), "right")
         order = np.argsort(to, kind="stable")
         cuts = np.flatnonzero(np.diff(to[order], prepend=-1))
-        rows = []
-        for part in np.split(order, cuts[1:]) if len(order) else []:
-            used, codes = np.unique(np.append(phrases[part].ravel(), 0), return_inverse=True)
-            block = "\n".join(words.take(pa.array(used[1:] - 1)).to_pylist())
-            rows.append((lang, int(to[part[0]]), block, codes[:-1].astype("<i4").tobytes(), counts[part].astype("<i8").tobytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["lang", "route", "words", "phrases", "counts"])
+        # each block numbers the words that it uses itself
+        used, codes, number = [], [], np.zeros(len(words) + 1, np.int32)
+        parts = np.split(order, cuts[1:]) if len(order) else []
+        for part in parts:
+            of_part = phrases[part]
+            number[:] = 0
+            number[of_part.ravel()] = 1
+            number[0] = 0
+            used.append(np.flatnonzero(number))
+            number[used[-1]] = np.arange(1, len(used[-1]) + 1)
+            codes.append(number[of_part].astype("<i4").tobytes())
+        if parts:
+            lists = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, used)]), words.take(pa.array(np.concatenate(used) - 1)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(parts)), pa.array(to[order[cuts]]), pc.binary_join(lists, pa.scalar("\n", pa.large_string())).cast(pa.string()), pa.array(codes), pa.array([counts[p].astype("<i4").tobytes() for p in parts])],
+                names=["lang", "route", "words", "phrases", "counts"],
+            )
 
 
 def quicksort(columns: list[np.ndarray], counts: np.ndarray, cut: list[np.ndarray], least: int) -> Iterator[tuple[int, int, int]]:
@@ -134,7 +146,7 @@ def count_phrases(blocks: pa.Table, borders: list[int], least: int) -> pa.Table:
         codes = np.frombuffer(data, "<i4")
         found.append(numbers[np.where(codes > 0, codes - 1 + first, -1)])
     phrases = np.concatenate(found).reshape(-1, DEPTH)
-    counts = np.concatenate([np.frombuffer(c, "<i8") for c in blocks["counts"].to_pylist()])
+    counts = np.concatenate([np.frombuffer(c, "<i4") for c in blocks["counts"].to_pylist()]).astype(np.int64)
     key = keys_of(coded.dictionary, phrases)
     low, high = borders[at - 1] if at else 0, borders[at] if at < len(borders) else 2**63 - 1
     cut = []
