@@ -28,8 +28,6 @@ DEPTH = 4
 KEY_BITS = (20, 16, 14, 13)
 #: Text bytes per group of pointers, the most groups, and the text bytes read to place their borders.
 ROUTE_BYTES, ROUTES, SAMPLE_BYTES = 8_000_000, 2**16, 16_000_000
-#: Text bytes whose pointers a task handles at once before they move.
-SLICE_BYTES = 4_000_000
 
 _BLANK, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BLANK[list(b" \t")] = True
@@ -74,7 +72,7 @@ def keys_of(words: pa.Array, phrases: np.ndarray) -> np.ndarray:
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, TextSlice]]:
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
-            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), SLICE_BYTES):
+            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
                 yield lang, texts
 
 
