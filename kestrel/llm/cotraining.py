@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import run_dir
@@ -58,8 +58,16 @@ def _features() -> PipelineModel:
     return PipelineModel([text, metadata])
 
 
-def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, labelCol="_label", weightCol="_weight", maxIter=30, regParam=0.01, probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_guess").fit(rows)
+def _fit(rows: DataFrame, features: str, **settings: object) -> LogisticRegressionModel:
+    """A model read back from a file: fresh from training it holds on to the session, which tasks can't always be sent."""
+    model = LogisticRegression(featuresCol=features, labelCol="_label", probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_guess", **settings).fit(rows)
+    path = run_dir(rows.sparkSession, "quality-model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def _fit_view(rows: DataFrame, features: str) -> LogisticRegressionModel:
+    return _fit(rows, features, weightCol="_weight", maxIter=30, regParam=0.01)
 
 
 def _odds(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
@@ -81,7 +89,8 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """``key``, ``score`` (probability of good quality), both views' ``text_odds`` and ``metadata_odds``, and ``kept``.
 
     ``labels`` holds ``key`` and ``quality`` (1 good, 0 bad). NULL and contradictory labels don't count;
-    if only one kind of label is there, every document gets that kind. NULL texts are empty, NULL metadata is
+    if only one kind of label is there, every document gets that kind. With fewer than four of a kind, none
+    is held out and the scores are calibrated on the documents learned from. NULL texts are empty, NULL metadata is
     a value of its own, and repeated rows are scored alike. A document is ``kept`` unless it is more
     likely bad than good.
     """
@@ -98,23 +107,28 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         good = F.lit(float(kinds[0]) if kinds else 1.0)
         return docs.select(key, good.alias("score"), F.lit(0.0).alias("text_odds"), F.lit(0.0).alias("metadata_odds"), (good >= 0.5).alias("kept"))
 
-    held_out = F.pmod("_turn", F.lit(4)) == 0
-    train = rows.where(~held_out).withColumn("_weight", F.lit(1.0))
-    test = rows.where(held_out)
+    # every fourth document of each kind is held out; the rows are at most LABELLED
+    place = F.row_number().over(Window.partitionBy("_label").orderBy("_turn", key))
+    rows = rows.withColumn("_held_out", place % 4 == 0)
+    train = rows.where("NOT _held_out").withColumn("_weight", F.lit(1.0)).drop("_held_out")
+    test = rows.where("_held_out").drop("_held_out")
+    if test.select("_label").distinct().count() < 2:
+        test = train
     unlabelled = every.where("_label IS NULL").drop("_label")
     n_train = train.count()
     taught = {"_text": train, "_metadata": train}
-    models = {v: _fit(train, v) for v in taught}
+    models = {v: _fit_view(train, v) for v in taught}
     for _ in range(rounds):
         for teacher, pupil in (("_text", "_metadata"), ("_metadata", "_text")):
-            lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_text", "_metadata", "_turn", "_label").checkpoint()
+            lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_label").distinct().checkpoint()
             # however many there are, they weigh half as much as the labelled rows at most
             weight = 0.5 * min(1.0, n_train / max(1, lessons.count()))
-            taught[pupil] = train.unionByName(lessons.withColumn("_weight", F.lit(weight)))
-        models = {v: _fit(rows, v) for v, rows in taught.items()}
+            features = unlabelled.select(key, "_text", "_metadata", "_turn").dropDuplicates([key])
+            taught[pupil] = train.unionByName(features.join(lessons, key).withColumn("_weight", F.lit(weight)))
+        models = {v: _fit_view(rows, v) for v, rows in taught.items()}
 
     both = VectorAssembler(inputCols=["text_odds", "metadata_odds"], outputCol="_both")
     judge = lambda rows: both.transform(_odds(models["_metadata"], _odds(models["_text"], rows, "text_odds"), "metadata_odds"))
-    combined = LogisticRegression(featuresCol="_both", labelCol="_label", regParam=0.001, rawPredictionCol="_raw", probabilityCol="_p", predictionCol="_guess").fit(judge(test))
+    combined = _fit(judge(test), "_both", regParam=0.001)
     good = vector_to_array("_p")[1]
     return combined.transform(judge(every)).select(key, good.alias("score"), "text_odds", "metadata_odds", (good >= 0.5).alias("kept"))

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kestrel.llm import cotraining, extraction, mixing, near, packing, records, repeats, rules, sketch, urls
@@ -219,3 +220,13 @@ def test_edited_digest_matches_python(spark, docs):
     texts = sorted(texts_of(docs).items())
     following = {k: texts[(i + 1) % len(texts)][1] for i, (k, _) in enumerate(texts)}
     assert {r.doc_id: hashlib.md5(r.next_text.encode()).digest() for r in rows} == {k: hashlib.md5(t.encode()).digest() for k, t in following.items()}
+
+
+@pytest.mark.parametrize("labelled", [0, 1, 2, 3, 9])
+def test_scores_from_few_labels_after_an_observed_write(spark, docs, scratch, labelled):
+    seen = Observation()
+    docs.select("doc_id").observe(seen, F.count("*").alias("n")).write.parquet(f"{scratch}/observed")
+    assert seen.get["n"] == docs.count()
+    labels = spark.createDataFrame([(i, i % 2) for i in range(labelled)], "doc_id long, quality int")
+    found = cotraining.score(docs, labels, rounds=1).collect()
+    assert len(found) == docs.count() and all(0 <= r.score <= 1 for r in found)
