@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import cases
+from kestrel.operators import cases, phases
 from kestrel.session import run_dir
 from kestrel.sources import exports
 from kestrel.sources.tables import read_table
@@ -57,3 +57,8 @@ def case_series_gaps(spark: SparkSession, root: str) -> DataFrame:
 def case_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
     """Hours between a day's end and the first fetch holding its record, per country."""
     return cases.case_reporting_lag(_payloads(spark, root))
+
+
+def case_phases(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's case series in phases of steady growth or decline."""
+    return phases.case_phases(cases.case_export_rows(_payloads(spark, root)))

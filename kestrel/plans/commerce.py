@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.operators import approx, commerce
+from kestrel.operators import approx, commerce, users, warehouse
+from kestrel.plans.maintenance import sync_payment_status
 from kestrel.session import run_dir
+from kestrel.sources.snapshots import write_snapshot
 from kestrel.sources.tables import Tables
 
 
@@ -160,3 +163,18 @@ def transaction_load(spark: SparkSession, root: str) -> DataFrame:
     # one pass writes both outputs: accepted=true is the warehouse table, accepted=false the quarantine
     judged.write.mode("overwrite").partitionBy("accepted").parquet(out)
     return spark.read.schema(judged.schema).parquet(out).select(judged.columns)
+
+
+def sales_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the sales table with the item versions and member states that it refers to."""
+    t = Tables(spark, root)
+    zone = run_dir(spark, "warehouse")
+    versions = write_snapshot(warehouse.item_versions(t.item_details, t.weight_scale_ref), f"{zone}/item_versions")
+    states = write_snapshot(users.member_history(t.member_users, t.user_changes), f"{zone}/member_states")
+    settled = sync_payment_status(spark, root).select("trn_id", F.col("new_status_code").alias("status_code"))
+    trn = commerce.distinct_transactions(t.trn_details, "membership_id", "item_code", "trn_date").join(settled, "trn_id")
+    sold = write_snapshot(warehouse.sales(trn, versions, states), f"{zone}/sales")
+    missing = warehouse.missing_references(sold, versions, states).take(5)
+    if missing:
+        raise ValueError(f"sales refer to rows that the warehouse lacks: {missing}")
+    return sold

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import maintenance as m
+from kestrel.operators import timeline
 from kestrel.sources.snapshots import new_snapshot
 from kestrel.sources.tables import Tables
 
@@ -87,3 +88,9 @@ def stale_items(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue items unsold for six months or never sold."""
     t = Tables(spark, root)
     return m.stale_items(t.item_details, t.trn_details)
+
+
+def item_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Write the item timeline after the sales team's changes, with past versions kept, as a new snapshot."""
+    t = Tables(spark, root)
+    return new_snapshot(spark, timeline.merge_item_timeline(t.item_details, t.item_updates), "item_timeline")
