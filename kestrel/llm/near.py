@@ -254,7 +254,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         if tested is not None:
             pairs = pairs.join(tested, ["id", "other"], "left_anti")
         found = compare(pairs).checkpoint()
-        tested = found if tested is None else tested.unionByName(found).checkpoint()
+        tested = found if tested is None else tested.unionByName(found)  # each round is stored once
         linked = found.where("near").count()
         if linked == 0:
             break
