@@ -40,6 +40,10 @@ SECTIONS = {"article", "main", "nav", "header", "footer", "aside", "form", "menu
 BOILERPLATE = re.compile(
     r"^(?:nav|navbar|navigation|menu|header|masthead|footer|aside|sidebar|form|dialog|button|ad|ads|advert|adverts|advertisement|banner|sponsor|sponsored|promo|promotion|cookie|cookies|consent|notice|notices|alert|popup|modal|newsletter|subscribe|signup|login|search|share|social|related|recommended|breadcrumb|breadcrumbs|pagination|pager|comment|comments|commentlist|respond|disqus|replies|reply|widget|toolbar|copyright|legal)$"
 )
+#: Class names that say what a text is about or which kind of post it is, not what the element is for.
+TOPIC = re.compile(r"^(?:category|tag|topic|section|post|type|format|status|label)-")
+#: Marks class and id words of an ``article`` or ``main`` element and of what is around it.
+ABOVE = "^"
 UNKNOWN = 1.0
 #: A block of boilerplate is left out anyway, so it costs the region around it no more than this.
 GAP = -0.5
@@ -64,14 +68,21 @@ class Scores:
     def word(self, around: frozenset[str]) -> float:
         """The lowest score of all elements around a word; a menu in an article stays a menu."""
         inside = bool(around & LABELS)
-        known = [self.names.get(n, self.fallback(n, inside)) for n in around]
+        known = [self.names.get(n.removeprefix(ABOVE), self.fallback(n, inside)) for n in around]
         return min(known, default=UNKNOWN)
 
     @staticmethod
     def fallback(name: str, inside: bool) -> float:
         if inside and name == "header":  # an article's own header holds its title
             return UNKNOWN
-        return -4.0 if any(BOILERPLATE.match(w) for w in re.split(r"[^a-z]+", name)) else UNKNOWN
+        if name.startswith(ABOVE):  # only a plain ``comment`` or ``sidebar`` speaks against an article as a whole
+            return -4.0 if BOILERPLATE.match(name[2:]) else UNKNOWN
+        return -4.0 if is_boilerplate(name) else UNKNOWN
+
+
+def is_boilerplate(name: str) -> bool:
+    """Whether an element's name, class or id sounds like a menu, an advert and so on."""
+    return not TOPIC.match(name.lstrip(".")) and any(BOILERPLATE.match(w) for w in re.split(r"[^a-z]+", name))
 
 
 def evidence(tag: str, attributes: str) -> set[str]:
@@ -119,7 +130,7 @@ def blocks_of(page: str) -> list[Block]:
         own = evidence(tag, token[4])
         around = opened[-1][1] if opened else frozenset()
         if tag not in INLINE or own - around:
-            if tag not in INLINE or any(BOILERPLATE.match(w) for n in own for w in re.split(r"[^a-z]+", n)):
+            if tag not in INLINE or any(map(is_boilerplate, own)):
                 close()
             else:
                 own = set()
@@ -128,7 +139,10 @@ def blocks_of(page: str) -> list[Block]:
         if tag == "p" and opened and opened[-1][0] == "p":  # a paragraph ends where the next one starts
             opened.pop()
             around = opened[-1][1] if opened else frozenset()
-        opened.append((tag, around | own))
+        around = around | own
+        if tag in LABELS:
+            around = frozenset(ABOVE + n if n.startswith(".") else n for n in around)
+        opened.append((tag, around))
     parts.append(page[at:])
     close()
     return blocks
@@ -144,7 +158,7 @@ def learn_scores(pages: Iterator[str]) -> Scores:
             continue
         for b in found:
             count = b.words.count(" ") + 1
-            (inside if b.labelled else outside).update(dict.fromkeys(b.around, count))
+            (inside if b.labelled else outside).update(dict.fromkeys({n.removeprefix(ABOVE) for n in b.around}, count))
             words[b.labelled] += count
             tags[b.labelled] += b.tags
     names = {n: math.log((inside[n] + 1) / (outside[n] + 1)) for n in inside.keys() | outside.keys() if inside[n] + outside[n] >= 20}
@@ -176,7 +190,8 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     The driver reads at most ``training`` labelled pages to learn the scores; rows that repeat a page
     repeat its result.
     """
-    labelled = pages.where(F.col(page).rlike("(?i)<(article|main)[ >]")).orderBy(F.xxhash64(url, key), key).select(page).limit(training)
+    chosen = pages.where(F.col(page).rlike("(?i)<(article|main)[ >]")).select(key, F.xxhash64(url, key).alias("_turn")).distinct().orderBy("_turn", key).limit(training)
+    labelled = pages.join(F.broadcast(chosen), key, "left_semi").groupBy(key).agg(F.min(page)).drop(key)
     scores = learn_scores(row[0] for row in labelled.toLocalIterator())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -230,3 +230,13 @@ def test_scores_from_few_labels_after_an_observed_write(spark, docs, scratch, la
     labels = spark.createDataFrame([(i, i % 2) for i in range(labelled)], "doc_id long, quality int")
     found = cotraining.score(docs, labels, rounds=1).collect()
     assert len(found) == docs.count() and all(0 <= r.score <= 1 for r in found)
+
+
+def test_topic_classes_keep_the_article():
+    scores = extraction.Scores()
+    body = "<p>" + "Some words of a made-up story. " * 8 + "</p>"
+    text = extraction.main_text(f"<article>{body}</article>", scores)
+    for name in ("post category-search", "tag-legal", "hentry post-share type-post"):
+        for page in (f"<article class='{name}'>{body}<nav>Home About</nav></article>", f"<div class='{name}'><article>{body}<div class='share-buttons'>Share this</div></article></div>", f"<div class='{name}'>{body}</div>"):
+            assert extraction.main_text(page, scores) == text, page
+    assert extraction.main_text(f"<article>{body}</article><article class='comment'>{body}</article>", scores) == text
