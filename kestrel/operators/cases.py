@@ -20,15 +20,30 @@ EXPORT_COLUMNS = [
 END_OF_BODY = "end of payload"
 
 
+RECORD = "Date string, Country string, Cases string, TotalCases string, Location struct<Lat: string, Lon: string>"
+
+
 def parsed(body: Column) -> Column:
     """The body as a Variant, or NULL unless all of it is one JSON value.
 
     The parser stops after the first value. So the body is parsed as the first of two elements,
-    and text after it, even a closing bracket, leaves no array of exactly these two.
+    and text after it, even a closing bracket, leaves no array of exactly these two. Where an object repeats a
+    key, the last value counts.
     """
-    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]'))), "$", "array<variant>")
+    framed = F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]'))
+    both = F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
     whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, 1), "$", "string") == END_OF_BODY)
-    return F.when(whole, F.get(both, 0))
+    return F.when(both.isNotNull(), F.when(whole, F.get(both, 0))).otherwise(_with_repeated_keys(framed))
+
+
+def _with_repeated_keys(framed: Column) -> Column:
+    """A framed body that Variants reject because an object repeats a key, reduced to the fields of records."""
+    both = F.from_json(framed, "array<string>")
+    whole = (F.size(both) == 2) & (F.get(both, 1) == END_OF_BODY)
+    text = F.get(both, 0)
+    objects = F.filter(F.from_json(text, "array<string>"), lambda r: F.ltrim(r).startswith("{"))
+    records = F.to_json(F.transform(objects, lambda r: F.from_json(r, RECORD)))
+    return F.when(whole, F.try_parse_json(F.when(F.ltrim(text).startswith("["), records).otherwise("{}")))
 
 
 def _records_array(body: Column) -> Column:

@@ -521,15 +521,12 @@ def member_churn(trn: DataFrame, quiet_months: int = 3) -> DataFrame:
     than ``quiet_months`` months before the latest successful purchase of the whole history.
 
     Each member's first and last purchase come from one grouped aggregate; the end of the
-    history is a single global ``max`` (one value, read once).
+    history is a single global ``max`` (a scalar subquery).
     """
     t = trn.where(F.col("membership_id").isNotNull() & is_successful()).select("membership_id", "trn_date")
     members = t.groupBy("membership_id").agg(F.min("trn_date").alias("first"), F.max("trn_date").alias("last"))
-    end = t.agg(F.max("trn_date")).first()[0]
-    if end is None:
-        cutoff = F.lit(None).cast("date")
-    else:
-        cutoff = F.add_months(F.lit(end.date().isoformat()).cast("date"), -quiet_months)
+    end = t.agg(F.max("trn_date")).scalar()
+    cutoff = F.add_months(F.to_date(end), -quiet_months)
     flagged = members.withColumn("churned", F.coalesce(F.to_date("last") < cutoff, F.lit(False)))
     return flagged.groupBy(month_of("first").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("members"), F.count_if("churned").alias("churned")

@@ -236,10 +236,8 @@ def stale_items(items: DataFrame, trn: DataFrame, quiet_months: int = 6) -> Data
         .groupBy("item_code")
         .agg(F.count(F.lit(1)).alias("sales"), F.max("trn_date").alias("last_sold"))
     )
-    end = trn.agg(F.max("trn_date")).first()[0]
+    end = trn.agg(F.max("trn_date")).scalar()
     per_item = catalogue(items).select("item_code", "item_name").join(sales, "item_code", "left")
     out = per_item.select("item_code", "item_name", "last_sold", F.coalesce("sales", F.lit(0)).alias("sales"))
-    if end is None:
-        return out
-    cutoff = F.add_months(F.lit(end.date().isoformat()).cast("date"), -quiet_months)
+    cutoff = F.add_months(F.to_date(end), -quiet_months)
     return out.where(F.col("last_sold").isNull() | (F.to_date("last_sold") < cutoff))

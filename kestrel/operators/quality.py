@@ -178,19 +178,13 @@ def item_version_overlaps(items: DataFrame, bucket_days: int = 30) -> DataFrame:
     def bucket(col: str) -> Column:
         return F.floor(F.expr(micros.format(col)) / F.lit(width)).cast("bigint")
 
-    last_start = v.agg(F.max("valid_from_date")).first()[0]
     versions = v.select(
         "item_code", "valid_from_date", "valid_to_date", order.alias("_o"),
         bucket("valid_from_date").alias("_b0"),
         F.when(F.col("valid_to_date").isNull(), F.lit(None).cast("bigint")).otherwise(bucket("valid_to_date")).alias("_b1"),
     )
-    if last_start is None:
-        return versions.select(
-            "item_code", F.col("valid_from_date").alias("earlier_from"), F.col("valid_to_date").alias("earlier_to"),
-            F.col("valid_from_date").alias("later_from"), F.col("valid_to_date").alias("later_to"),
-        ).limit(0)
     # no version starts after the latest start, so periods are listed up to its bucket at most
-    end_bucket = F.least("_b1", bucket_of_literal(last_start, width))
+    end_bucket = F.least("_b1", versions.agg(F.max("_b0")).scalar())
     earlier = versions.select(
         "item_code", F.explode(F.sequence("_b0", F.greatest("_b0", end_bucket))).alias("_b"),
         F.col("valid_from_date").alias("earlier_from"), F.col("valid_to_date").alias("earlier_to"), F.col("_o").alias("_ao"),
@@ -209,13 +203,6 @@ def item_version_overlaps(items: DataFrame, bucket_days: int = 30) -> DataFrame:
     return earlier.join(later, cond).select("item_code", "earlier_from", "earlier_to", "later_from", "later_to")
 
 
-def bucket_of_literal(ts, width: int) -> Column:
-    return F.floor(
-        F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', TIMESTAMP_NTZ'{ts.isoformat(sep=' ')}')")
-        / F.lit(width)
-    ).cast("bigint")
-
-
 def primary_addresses(addresses: DataFrame) -> DataFrame:
     """One address per owner: the smallest-id primary, or the smallest-id address if none is primary."""
     primary = F.coalesce(F.col("is_primary") == "Y", F.lit(False))

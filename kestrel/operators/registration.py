@@ -34,9 +34,9 @@ def new_users(users: DataFrame, rows: DataFrame) -> DataFrame:
     group = F.pmod(F.xxhash64("membership_id"), F.lit(NUMBER_GROUPS))
     place = F.row_number().over(Window.partitionBy("group").orderBy("membership_id")) - 1
     numbered = added.withColumn("group", group).withColumn("place", place)
-    last = users.agg(F.greatest(F.coalesce(F.max("user_id"), F.lit(0)), F.lit(0)).alias("last"))  # one row
-    return numbered.join(F.broadcast(last)).select(
-        (F.col("last") + 1 + F.col("place") * NUMBER_GROUPS + F.col("group")).alias("user_id"),
+    last = users.agg(F.greatest(F.coalesce(F.max("user_id"), F.lit(0)), F.lit(0))).scalar()
+    return numbered.select(
+        (last + 1 + F.col("place") * NUMBER_GROUPS + F.col("group")).alias("user_id"),
         F.lit("customer").alias("user_type"), "membership_id", "a.first_name", "a.last_name", F.col("a.email").alias("email_address"),
         F.lit(REGISTERED_BY).alias("created_by"), F.try_to_timestamp("a.run_id", F.lit("yyyyMMdd_HH")).cast("timestamp_ntz").alias("created_date"),
     )

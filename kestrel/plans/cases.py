@@ -36,7 +36,8 @@ def cases_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_period(spark: SparkSession, root: str) -> DataFrame:
-    return cases.filter_period(cases_export(spark, root), DEFAULT_PERIOD)
+    """The export's records of one month; the export itself is not written for this."""
+    return cases.filter_period(cases.case_export_rows(_payloads(spark, root)), DEFAULT_PERIOD)
 
 
 def cases_over_time(spark: SparkSession, root: str) -> DataFrame:

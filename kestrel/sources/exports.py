@@ -8,6 +8,7 @@ keep their types and no type is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXPORT_SCHEMA = T.StructType([
@@ -31,13 +32,24 @@ CSV_OPTIONS = {
 }
 
 
+#: A file holds at most this many rows, so that large exports are read by many tasks though texts may hold line ends.
+FILE_ROWS = 1_000_000
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Texts that could be taken for NULL (backslashes and an N) get one more backslash; :func:`read_csv` takes it away."""
+    marked = _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv(df_or_spark, path: str, schema: T.StructType) -> DataFrame:
     spark = getattr(df_or_spark, "sparkSession", df_or_spark)
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    read = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return _texts(read, lambda c: F.when(c.rlike(r"^\\\\+N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def export_cases_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -58,4 +70,4 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     and is only for small results a person will open. Values are not trimmed, but note that CSV
     cannot tell an empty string from NULL in every reader, so keep Parquet for round trips.
     """
-    (df.coalesce(1) if single_file else df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    write_csv(df.coalesce(1) if single_file else df, path)

@@ -68,8 +68,7 @@ def read_unpaid(spark: SparkSession, updates_out: str, hours: int = 24) -> DataF
     """
     latest = latest_per_key(read_batches(spark, updates_out, PAYMENT_SCHEMA), ["trn_id"])
     deadline = F.col("trn.trn_date") + F.expr(f"INTERVAL '{hours}' HOUR")
-    now = latest.agg(F.max("last_read").alias("_now"))  # one row
-    due = latest.where("trn IS NOT NULL").join(F.broadcast(now), deadline < F.col("_now"))
+    due = latest.where(F.col("trn").isNotNull() & (deadline < latest.agg(F.max("last_read")).scalar()))
     due = due.withColumn("in_time", F.filter("attempts", lambda a: a["created_date"] <= deadline))
     return due.where(~F.exists("in_time", lambda a: F.coalesce(a["status"] == SUCCESSFUL, F.lit(False)))).select(
         "trn_id", "trn.membership_id", "trn.item_code", "trn.trn_date", "trn.status_code", F.size("in_time").cast("bigint").alias("attempts")
