@@ -123,7 +123,7 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_label").distinct().checkpoint()
             # however many there are, they weigh half as much as the labelled rows at most
             weight = 0.5 * min(1.0, n_train / max(1, lessons.count()))
-            features = unlabelled.select(key, "_text", "_metadata", "_turn").dropDuplicates([key])
+            features = unlabelled.select(key, "_text", "_metadata", "_turn")
             taught[pupil] = train.unionByName(features.join(lessons, key).withColumn("_weight", F.lit(weight)))
         models = {v: _fit_view(rows, v) for v, rows in taught.items()}
 
