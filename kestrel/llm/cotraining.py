@@ -22,6 +22,8 @@ from kestrel.session import run_dir
 
 #: Labelled documents used for learning, at most: the ones whose keys have the smallest hashes.
 LABELLED = 10_000
+#: Limits per source and verdict that are sent to all tasks; more are joined by a shuffle.
+FEW_SOURCES = 10_000
 ROUNDS, SHARE, SURE = 3, 0.1, 0.95
 WORD_FEATURES = 2**14
 
@@ -81,7 +83,9 @@ def surest(scored: DataFrame, odds: str) -> DataFrame:
     """
     random = F.shiftrightunsigned("_turn", 12) / F.lit(2.0**52)
     judged = scored.withColumn("_label", (F.col(odds) > 0).cast("double")).withColumn("_clear", F.abs(F.col(odds)) + random * 1e-9)
-    limits = judged.groupBy("_source", "_label").agg(F.percentile_approx("_clear", 1 - SHARE, 1000).alias("_limit"))
+    limits = judged.groupBy("_source", "_label").agg(F.percentile_approx("_clear", 1 - SHARE, 1000).alias("_limit")).checkpoint()
+    if limits.count() <= FEW_SOURCES:  # then the features needn't move
+        limits = F.broadcast(limits)
     return judged.join(limits, ["_source", "_label"]).where((F.col("_clear") >= F.col("_limit")) & (F.abs(F.col(odds)) >= math.log(SURE / (1 - SURE))))
 
 
@@ -120,11 +124,10 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     models = {v: _fit_view(train, v) for v in taught}
     for _ in range(rounds):
         for teacher, pupil in (("_text", "_metadata"), ("_metadata", "_text")):
-            lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_label").distinct().checkpoint()
+            lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_text", "_metadata", "_turn", "_label").checkpoint()
             # however many there are, they weigh half as much as the labelled rows at most
             weight = 0.5 * min(1.0, n_train / max(1, lessons.count()))
-            features = unlabelled.select(key, "_text", "_metadata", "_turn")
-            taught[pupil] = train.unionByName(features.join(lessons, key).withColumn("_weight", F.lit(weight)))
+            taught[pupil] = train.unionByName(lessons.withColumn("_weight", F.lit(weight)))
         models = {v: _fit_view(rows, v) for v, rows in taught.items()}
 
     both = VectorAssembler(inputCols=["text_odds", "metadata_odds"], outputCol="_both")
