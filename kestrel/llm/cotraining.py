@@ -22,6 +22,8 @@ from kestrel.session import run_dir
 
 #: Labelled documents used for learning, at most: the ones whose keys have the smallest hashes.
 LABELLED = 10_000
+#: Labels that are sent to all tasks, at some 50 bytes each; with more of them the features move to the labels.
+FEW_LABELS = 500_000
 #: Limits per source and verdict that are sent to all tasks; more are joined by a shuffle.
 FEW_SOURCES = 10_000
 ROUNDS, SHARE, SURE = 3, 0.1, 0.95
@@ -102,7 +104,8 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     once = labels.where("quality IS NOT NULL").groupBy(key).agg(F.min("quality").alias("_label"), F.max("quality").alias("_most")).where("_label = _most")
     made = _features().transform(views(docs, key, text)).select(key, "_source", "_text", "_metadata", F.xxhash64(key).alias("_turn"))
     folder = run_dir(spark, "quality-features")
-    made.join(once.select(key, F.col("_label").cast("double")), key, "left").write.parquet(folder)
+    given = once.select(key, F.col("_label").cast("double")).checkpoint()
+    made.join(F.broadcast(given) if given.count() <= FEW_LABELS else given, key, "left").write.parquet(folder)
     every = spark.read.parquet(folder)
     known = every.where("_label IS NOT NULL").select("_turn", key).distinct().orderBy("_turn", key).limit(LABELLED)
     rows = every.join(F.broadcast(known.select(key)), key, "left_semi").select(key, "_text", "_metadata", "_turn", "_label").checkpoint()
