@@ -10,13 +10,16 @@ smallest hash among its 64-byte parts. Neighbouring strings with one anchor form
 * What is left, blocks that share an anchor but differ at their edges, is brought together by anchor.
   A suffix array over their bytes puts equal strings side by side and shows which are repeats.
 
-Blocks under an anchor that very many different blocks share (the edges of a passage that a third of
-all texts quote) don't go to one task: Spark counts their strings one by one.
+Very many different blocks can share an anchor, such as the edges of a passage that a third of all
+texts quote. They don't go to one task. Each is split into runs of neighbouring strings, filed under a
+longer part that these have in common. The same three rules settle the runs, and whatever is still
+crowded is split again by an even longer part, at last by whole strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,10 @@ LENGTH, PART = 200, 64
 MANY, SUFFIXES = 2000, 100_000
 #: Before suffixes are sorted, strings this much shorter are compared at every such distance from the anchor.
 STEP = 17
+#: How many neighbouring strings the runs of a crowded anchor hold, then those of what is still crowded.
+FINER = (17, 4, 1)
+#: A run or block on its way to a suffix array: where its strings start, the anchor they share, and their bytes.
+PIECE = "k1 long, k2 long, anchor long, start int, n int, once boolean, data binary"
 
 
 def _parts(part: TextSlice) -> np.ndarray:
@@ -148,7 +155,7 @@ def runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among blocks that arrive in order of their anchors. An anchor's blocks stay together."""
+    """Repeats among blocks that arrive in order of their groups. A group's blocks stay together."""
     held: list[pa.RecordBatch] = []
 
     def solve(rows: pa.Table) -> pa.RecordBatch:
@@ -167,9 +174,9 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows = pa.Table.from_batches(held)
         if rows.nbytes < SUFFIXES:
             continue
-        anchors = rows.column("anchor").to_numpy()
+        groups = rows.column("group").to_numpy()
         size = np.cumsum(pa.compute.binary_length(rows.column("data")).to_numpy())
-        cuts = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1  # where one anchor's blocks end
+        cuts = np.flatnonzero(groups[1:] != groups[:-1]) + 1  # where one group's blocks end
         done = 0
         for cut in cuts:
             if size[cut - 1] - (size[done - 1] if done else 0) >= SUFFIXES or cut == cuts[-1]:
@@ -180,14 +187,65 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield solve(pa.Table.from_batches(held))
 
 
-def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every LENGTH-byte string of the blocks, as a hash."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            part = TextSlice(0, np.frombuffer(row["data"], np.uint8), np.array([0, len(row["data"])]))
-            at = np.arange(row["n"])
-            own = [pa.array(np.full(row["n"], row[k])) for k in ("k1", "k2")]
-            yield pa.record_batch([*own, pa.array((at + row["start"]).astype(np.int32)), pa.array(part.hashes(at, at + LENGTH).view(np.int64)), pa.array(np.full(row["n"], row["once"]))], ["k1", "k2", "start", "string", "once"])
+def finer_runs(part: TextSlice, anchors: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Split blocks, given with their anchors, into runs of at most ``width`` strings: block, first start, number of
+    starts, hash of what the run's strings have in common, content hash.
+
+    Runs are cut by the distance to the anchor, so equal strings of two blocks come under equal common parts.
+    """
+    text = np.repeat(np.arange(len(part)), np.diff(part.bounds))
+    parts = _parts(part)
+    at = np.flatnonzero(parts == anchors[text[: len(parts)]])
+    at = at[text[at] == text[at + PART - 1]]
+    block, first = np.unique(text[at], return_index=True)
+    at, low, high = at[first], part.bounds[block], part.bounds[block + 1] - LENGTH
+    for back in range(0, LENGTH - PART + width, width):
+        last = at - back
+        start, end = np.maximum(last - width + 1, low), np.minimum(last, high)
+        some = start <= end
+        common = part.hashes(last[some], last[some] + LENGTH - width + 1) + anchors[block[some]] + np.uint64(back)
+        start, end = start[some], end[some]
+        yield block[some], start - low[some], end - start + 1, common, part.hashes(start, end + LENGTH)
+
+
+def _finer_rows(width: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [x.as_buffer() for x in batch.column("data")]
+            bounds = np.concatenate(([0], np.cumsum([len(x) for x in data]))).astype(np.int64)
+            part = TextSlice(0, np.frombuffer(b"".join(data), np.uint8), bounds)
+            first = batch.column("start").to_numpy()
+            for block, start, n, common, content in finer_runs(part, batch.column("anchor").to_numpy().view(np.uint64), width):
+                own = [batch.column(c).take(pa.array(block)) for c in ("k1", "k2", "anchor", "once")]
+                strings = [part.data[a:b].tobytes() for a, b in zip(bounds[block] + start, bounds[block] + start + n + LENGTH - 1, strict=True)]
+                columns = [*own[:3], pa.array((first[block] + start).astype(np.int32)), pa.array(n.astype(np.int32)), own[3], pa.array(strings, pa.binary())]
+                hashes = [pa.array(h.view(np.int64)) for h in (common, content)]
+                yield pa.record_batch([*columns, *hashes], ["k1", "k2", "anchor", "start", "n", "once", "data", "group", "content"])
+
+    return rows
+
+
+def repeats_in_groups(blocks: DataFrame) -> DataFrame:
+    """Repeats (``k1, k2, start, n``) among different blocks that share an anchor, whatever their number."""
+    place = ["k1", "k2", "start", "n"]
+    found = []
+    left = blocks.withColumn("group", F.col("anchor"))
+    for width in FINER:
+        sizes = left.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+        # stored, so that Spark can split the join at a group that very many blocks share
+        sizes = sizes.where((F.col("size") == 1) | (F.col("size") > MANY)).checkpoint()
+        left = left.join(sizes, "group", "left").checkpoint()
+        few = left.where("size IS NULL").drop("size").repartition("group").sortWithinPartitions("group")
+        found.append(few.mapInArrow(_sorted_repeats, "k1 long, k2 long, start int, n int"))
+        crowded = left.where("size > 1")
+        if crowded.isEmpty():
+            break
+        runs = crowded.select("k1", "k2", "anchor", "start", "n", "once", "data").mapInArrow(_finer_rows(width), f"{PIECE}, group long, content long").checkpoint()
+        contents = runs.groupBy("group", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*place, "anchor", "once", "data")).alias("one")).checkpoint()
+        again = contents.where("times > 1").select("group", "content").checkpoint()
+        found.append(runs.where("once").join(again, ["group", "content"], "left_semi").select(*place))
+        left = contents.select("group", *[f"one.{c}" for c in (*place, "anchor", "data")], (F.col("one.once") & (F.col("times") == 1)).alias("once"))
+    return reduce(DataFrame.union, found)
 
 
 def find_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -198,7 +256,9 @@ def find_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
     texts.mapInArrow(_block_rows, "k1 long, k2 long, start int, n int, anchor long, content long").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     anchors = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("blocks"), (F.min("content") != F.max("content")).alias("differ"))
-    shared = blocks.join(anchors.where("blocks > 1").select("anchor", "differ"), "anchor").checkpoint()
+    # stored, so that Spark can split the join at an anchor that very many blocks share
+    anchors = anchors.where("blocks > 1").select("anchor", "differ").checkpoint()
+    shared = blocks.join(anchors, "anchor").checkpoint()
     whole = shared.where("NOT differ").select("k1", "k2", "start", "n")
 
     place = F.struct("k1", "k2", "start", "n")
@@ -206,18 +266,9 @@ def find_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
     again = contents.where("times > 1").select("anchor", "content")
     whole = whole.union(shared.where("differ").join(again, ["anchor", "content"], "left_semi").select("k1", "k2", "start", "n"))
 
-    hot = contents.groupBy("anchor").count().where(F.col("count") > MANY).select("anchor", F.lit(True).alias("hot"))
     listed = contents.select("at.*", "anchor", (F.col("times") == 1).alias("once")).groupBy("k1", "k2").agg(F.collect_list(F.struct("anchor", "start", "n", "once")).alias("listed"))
     contexts = texts.join(listed, ["k1", "k2"]).select("k1", "k2", "text", "listed")
-    contexts = contexts.mapInArrow(_context_rows, "k1 long, k2 long, anchor long, start int, n int, once boolean, data binary")
-    contexts = contexts.join(hot, "anchor", "left").checkpoint()
-    few, many = contexts.where("hot IS NULL"), contexts.where("hot")
-    edges = few.drop("hot").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_repeats, "k1 long, k2 long, start int, n int")
-    strings = many.drop("hot", "anchor").select("k1", "k2", "start", "n", "once", "data").mapInArrow(_string_rows, "k1 long, k2 long, start int, string long, once boolean")
-    strings = strings.checkpoint()
-    twice = strings.groupBy("string").count().where("count > 1").select("string")
-    counted = strings.where("once").join(twice, "string", "left_semi").select("k1", "k2", "start", F.lit(1).alias("n"))
-    spans = whole.union(edges).union(counted)
+    spans = whole.union(repeats_in_groups(contexts.mapInArrow(_context_rows, PIECE)))
     return spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "n")).alias("found"))
 
 

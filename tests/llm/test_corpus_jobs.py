@@ -52,7 +52,7 @@ def test_suffixes_are_in_order():
         assert suffix_array(np.array(text)) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeats_equal_brute_force(docs):
+def check_repeats(docs):
     texts = {k: t.encode() for k, t in texts_of(docs).items()}
     seen: dict[bytes, int] = {}
     for t in texts.values():
@@ -65,9 +65,28 @@ def test_repeats_equal_brute_force(docs):
             if seen[t[i : i + 200]] > 1:
                 gone[i : i + 200] = True
         assert (row.n_removed, bytes(row.kept)) == (gone.sum(), bytes(b for b, g in zip(t, gone, strict=True) if not g)), row.doc_id
+
+
+def test_repeats_equal_brute_force(docs):
+    check_repeats(docs)
     assert repeats.remove_repeats(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("many", [1, 3, 12])
+def test_repeats_around_a_passage_that_all_texts_quote(spark, monkeypatch, many):
+    # quotes of 150 to 400 bytes, some of which go on alike for a few letters before or after
+    monkeypatch.setattr(repeats, "MANY", many)
+    pick = random.Random(5)
+    quote = " ".join(words(7, 120))
+    texts = []
+    for i in range(60):
+        start, size = pick.choice([0, 0, 30, 170]), pick.choice([150, 190, 199, 230, 400])
+        before, after = ("".join(pick.choices("ab", k=pick.randint(0, 9))) for _ in range(2))
+        texts.append(" ".join(words(100 + i, 20)) + before + quote[start : start + size] + after + " ".join(words(200 + i, 20)))
+    texts += ["ab" * 300, "ab" * 150 + quote[:300], texts[0]]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
     groups = {i: i for i in found} | {30: 3, 31: 3, 32: 20, 34: 33, 35: 33}
