@@ -9,6 +9,8 @@ before its shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ SHINGLE = 5
 K = 128
 #: Hashes keep this many bits, which are twelve hexadecimal digits and enough for 10**12 shingles.
 HASH_BITS = 48
+#: Quantiles of the keys between which rows are dealt to blocks evenly.
+QUANTILES = 1000
 
 
 def shingle_hashes(text: Column, width: int = SHINGLE) -> Column:
@@ -76,20 +80,38 @@ def merged(parts: DataFrame, group: list[str], column: str = "sketch", k: int =
     return least.groupBy(*group).agg(F.sort_array(F.collect_list("_hash")).alias(column))
 
 
+def _spread(key: Column, borders: list[int], rows: int, block: int) -> Column:
+    """Ascending numbers of blocks of about ``block`` of ``rows`` rows. Each two ``borders`` enclose as many rows."""
+    width = math.isqrt(len(borders)) + 1
+    pages = [borders[i : i + width + 1] for i in range(0, len(borders), width)]  # with the next page's first border
+    upto = lambda numbers: F.greatest(F.size(F.filter(numbers, lambda b: b <= key)), F.lit(1))
+    page = upto(F.lit([p[0] for p in pages]))
+    inside = F.element_at(F.array(*[F.lit(p) for p in pages]), page)
+    at = upto(F.slice(inside, 1, width))
+    low = F.element_at(inside, at).cast("double")
+    wide = F.greatest(F.coalesce(F.try_element_at(inside, at + 1).cast("double") - low, F.lit(1.0)), F.lit(1.0))
+    parts = max(1, rows // len(borders) // block)
+    part = F.least(F.floor((key.cast("double") - low) / wide * parts), F.lit(parts - 1))
+    return (((page - 1) * width + at).cast("long") * parts + part).cast("long")
+
+
 def with_next(docs: DataFrame, key: str, columns: list[str], derived: dict[str, Column], block: int = 512) -> DataFrame:
     """Each row with ``next_<name>`` of the row that follows in ascending ``key`` order, the first after the last.
 
     ``key`` is a unique whole number, never NULL. ``derived`` names further columns made from
-    ``columns``. The keys' range is cut into blocks of about ``block`` rows, and the first row of
-    each block is copied to the end of the block before it. So every row meets its follower within
-    one block, and the rows move once.
+    ``columns``. The keys are cut into blocks of about ``block`` rows, and the first row of each
+    block is copied to the end of the block before it. So every row meets its follower within one
+    block, and the rows move once. Cuts follow about a thousand quantiles of the keys and are
+    even between them, so far outliers and crowded stretches of keys leave no block with more than
+    about a thousandth of all rows.
     """
-    ids = docs.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
-    low, wide = ids["lo"] or 0, max(1, ((ids["hi"] or 0) - (ids["lo"] or 0) + 1) * block // max(1, ids["n"]))
-    number = F.floor((F.col(key) - F.lit(low)) / F.lit(wide)).cast("long")
+    shares = [i / QUANTILES for i in range(QUANTILES)]
+    ids = docs.agg(F.percentile_approx(key, shares, 10 * QUANTILES).alias("borders"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
+    borders = sorted({*(ids["borders"] or [0]), ids["hi"] or 0})
+    number = _spread(F.col(key), borders, ids["n"], block)
     firsts = docs.groupBy(number.alias("_block")).agg(F.min(key).alias("_first"))
     before = F.lag("_block").over(Window.orderBy("_block"))
-    last = F.floor(F.lit((ids["hi"] or 0) - low) / F.lit(wide)).cast("long")
+    last = _spread(F.lit(ids["hi"] or 0), borders, ids["n"], block)
     firsts = firsts.select("_first", F.coalesce(before, last).alias("_before"), F.when(before.isNull(), 2).otherwise(1).alias("_copy"))
     if ids["n"] // block < 1_000_000:  # rows of 20 bytes, one a block
         firsts = F.broadcast(firsts)

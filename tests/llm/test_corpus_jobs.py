@@ -259,3 +259,37 @@ def test_topic_classes_keep_the_article():
         for page in (f"<article class='{name}'>{body}<nav>Home About</nav></article>", f"<div class='{name}'><article>{body}<div class='share-buttons'>Share this</div></article></div>", f"<div class='{name}'>{body}</div>"):
             assert extraction.main_text(page, scores) == text, page
     assert extraction.main_text(f"<article>{body}</article><article class='comment'>{body}</article>", scores) == text
+
+
+def test_followers_with_far_ids(spark):
+    # 5,000 close ids, some crowded ones and two that are far from all others
+    ids = [*range(0, 15_000, 3), *range(40_000, 40_400), -(2**60), 2**62]
+    rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(4)
+    found = sketch.with_next(rows, "doc_id", ["text"], {}, block=64)
+    ordered = sorted(ids)
+    assert {r.doc_id: r.next_text for r in found.collect()} == {a: f"t{b}" for a, b in zip(ordered, ordered[1:] + ordered[:1], strict=True)}
+    borders = sorted({*ordered[:: len(ordered) // sketch.QUANTILES], ordered[-1]})
+    sizes = rows.groupBy(sketch._spread(F.col("doc_id"), borders, len(ids), 2)).count().agg(F.max("count")).first()[0]
+    assert sizes <= 12
+    one = sketch.with_next(rows.where("doc_id = 3"), "doc_id", ["text"], {}).collect()
+    assert [(r.doc_id, r.next_text) for r in one] == [(3, "t3")]
+    assert sketch.with_next(rows.where("doc_id = 4"), "doc_id", ["text"], {}).count() == 0
+
+
+def test_fingerprints_estimate_the_exact_resemblance(spark):
+    base = words(1, 3000)
+    rows = []
+    for i, share in enumerate([0, 5, 20, 60, 100]):  # every so many of 100 words are others
+        other = words(50 + i, 3000)
+        rows.append((i, " ".join(base), " ".join(o if k % 3000 < 30 * share else w for k, (w, o) in enumerate(zip(base, other, strict=True)))))
+    shingles = lambda t: {tuple(t.split(" ")[k : k + 5]) for k in range(len(t.split(" ")) - 4)}
+    found = spark.createDataFrame(rows, "i int, a string, b string").select(
+        "a", "b", sketch.resemblance(sketch.sketch(F.col("a")), sketch.sketch(F.col("b"))).alias("likeness"),
+        sketch.distinct_shingles(sketch.sketch(F.col("b"))).alias("n"),
+        sketch.containment(sketch.sketch(F.col("a")), sketch.sketch(F.col("b"))).alias("inside"),
+    )
+    for r in found.collect():
+        a, b = shingles(r.a), shingles(r.b)
+        assert r.likeness == pytest.approx(len(a & b) / len(a | b), abs=0.15)
+        assert r.n == pytest.approx(len(b), rel=0.3)
+        assert r.inside == pytest.approx(len(a & b) / len(a), abs=0.2)
