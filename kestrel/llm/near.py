@@ -223,7 +223,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     merged = rows.groupBy("same", "same2").agg(F.min("id").alias("first"), F.min("sketches").alias("sketches"))
     merged = merged.select("same", "same2", "first", "sketches").checkpoint()
     sharers = merged.select(F.col("first").alias("id"), F.explode("sketches").alias("sketch"))
-    shared = sharers.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
+    # this and what is found per sketch below is stored, so that Spark can split joins at a sketch that very many share
+    shared = sharers.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch").checkpoint()
     sharers = sharers.join(shared, "sketch").distinct().checkpoint()
     nodes = sharers.select("id").distinct().checkpoint()
     bodies = texts.join(nodes, "id", "left_semi").mapInArrow(_shingle_rows, f"id {kind}, shingles binary").dropDuplicates(["id"]).checkpoint()
@@ -248,7 +249,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         orders = [F.col("id") if turn + i == 0 else F.xxhash64("id", "sketch", F.lit(turn * CHOSEN + i)) for i in range(CHOSEN)]
         placed = sharers.join(labels, "id")
         ones = F.array_distinct(F.array(*[F.min_by(F.struct("id", "class"), F.struct(order, "id")) for order in orders]))
-        chosen = placed.groupBy("sketch").agg(ones.alias("_ones"))
+        chosen = placed.groupBy("sketch").agg(ones.alias("_ones"), F.min("class").alias("_a"), F.max("class").alias("_b"))
+        chosen = chosen.where("_a < _b").select("sketch", "_ones").checkpoint()
         pairs = placed.join(chosen, "sketch").withColumn("_one", F.explode("_ones")).where(F.col("class") != F.col("_one.class"))
         pairs = pairs.select(F.least("id", "_one.id").alias("other"), F.greatest("id", "_one.id").alias("id")).distinct()
         if tested is not None:
@@ -263,7 +265,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
             break
         turn += 1
     placed = sharers.join(labels, "id")
-    apart = placed.groupBy("sketch").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b").select("sketch")
+    apart = placed.groupBy("sketch").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b").select("sketch").checkpoint()
     members = placed.join(apart, "sketch").select("id", "class").distinct().checkpoint()
     found = compare(possible_pairs(members, bodies, threshold).join(tested, ["id", "other"], "left_anti")).where("near").checkpoint()
     if not found.isEmpty():
