@@ -38,7 +38,7 @@ STEP = 17
 #: How many neighbouring strings the runs of a crowded anchor hold, then those of what is still crowded.
 FINER = (17, 4, 1)
 #: A run or block on its way to a suffix array: where its strings start, the anchor they share, and their bytes.
-PIECE = "k1 long, k2 long, anchor long, start int, n int, once boolean, data binary"
+PIECE = "k1 long, k2 long, anchor long, start int, n int, once boolean, crowded boolean, data binary"
 
 
 def _parts(part: TextSlice) -> np.ndarray:
@@ -87,11 +87,11 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in range(len(batch)):
             text = (batch.column(2)[row].as_py() or "").encode()
             found = batch.column(3)[row].as_py()
-            kinds = {"anchor": pa.int64(), "start": pa.int32(), "n": pa.int32(), "once": pa.bool_()}
+            kinds = {"anchor": pa.int64(), "start": pa.int32(), "n": pa.int32(), "once": pa.bool_(), "crowded": pa.bool_()}
             columns = [pa.array([x[c] for x in found], kind) for c, kind in kinds.items()]
             data = pa.array([text[x["start"] : x["start"] + x["n"] + LENGTH - 1] for x in found], pa.binary())
             own = [pa.array([batch.column(i)[row].as_py()] * len(found), pa.int64()) for i in (0, 1)]
-            yield pa.record_batch([*own, *columns, data], ["k1", "k2", "anchor", "start", "n", "once", "data"])
+            yield pa.record_batch([*own, *columns, data], ["k1", "k2", *kinds, "data"])
 
 
 def promising(part: TextSlice, anchors: np.ndarray) -> np.ndarray:
@@ -216,35 +216,41 @@ def _finer_rows(width: int):
             part = TextSlice(0, np.frombuffer(b"".join(data), np.uint8), bounds)
             first = batch.column("start").to_numpy()
             for block, start, n, common, content in finer_runs(part, batch.column("anchor").to_numpy().view(np.uint64), width):
-                own = [batch.column(c).take(pa.array(block)) for c in ("k1", "k2", "anchor", "once")]
+                own = [batch.column(c).take(pa.array(block)) for c in ("k1", "k2", "anchor", "once", "crowded")]
                 strings = [part.data[a:b].tobytes() for a, b in zip(bounds[block] + start, bounds[block] + start + n + LENGTH - 1, strict=True)]
-                columns = [*own[:3], pa.array((first[block] + start).astype(np.int32)), pa.array(n.astype(np.int32)), own[3], pa.array(strings, pa.binary())]
+                columns = [*own[:3], pa.array((first[block] + start).astype(np.int32)), pa.array(n.astype(np.int32)), *own[3:], pa.array(strings, pa.binary())]
                 hashes = [pa.array(h.view(np.int64)) for h in (common, content)]
-                yield pa.record_batch([*columns, *hashes], ["k1", "k2", "anchor", "start", "n", "once", "data", "group", "content"])
+                yield pa.record_batch([*columns, *hashes], ["k1", "k2", "anchor", "start", "n", "once", "crowded", "data", "group", "content"])
 
     return rows
 
 
+def with_crowds(blocks: DataFrame, group: str) -> DataFrame:
+    """``blocks`` that have others in their ``group``, and whether there are too many for one task (``crowded``)."""
+    sizes = blocks.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    # stored, so that Spark can split the join at a group that very many blocks share
+    sizes = sizes.where((F.col("size") == 1) | (F.col("size") > MANY)).checkpoint()
+    sized = blocks.join(sizes, group, "left").where("size IS NULL OR size > 1")
+    return sized.withColumn("crowded", F.col("size").isNotNull()).drop("size")
+
+
 def repeats_in_groups(blocks: DataFrame) -> DataFrame:
     """Repeats (``k1, k2, start, n``) among different blocks that share an anchor, whatever their number."""
     place = ["k1", "k2", "start", "n"]
     found = []
-    left = blocks.withColumn("group", F.col("anchor"))
+    left = blocks.withColumn("group", F.col("anchor")).checkpoint()
     for width in FINER:
-        sizes = left.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-        # stored, so that Spark can split the join at a group that very many blocks share
-        sizes = sizes.where((F.col("size") == 1) | (F.col("size") > MANY)).checkpoint()
-        left = left.join(sizes, "group", "left").checkpoint()
-        few = left.where("size IS NULL").drop("size").repartition("group").sortWithinPartitions("group")
+        few = left.where("NOT crowded").repartition("group").sortWithinPartitions("group")
         found.append(few.mapInArrow(_sorted_repeats, "k1 long, k2 long, start int, n int"))
-        crowded = left.where("size > 1")
+        crowded = left.where("crowded").drop("group")
         if crowded.isEmpty():
             break
-        runs = crowded.select("k1", "k2", "anchor", "start", "n", "once", "data").mapInArrow(_finer_rows(width), f"{PIECE}, group long, content long").checkpoint()
+        runs = crowded.mapInArrow(_finer_rows(width), f"{PIECE}, group long, content long").checkpoint()
         contents = runs.groupBy("group", "content").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*place, "anchor", "once", "data")).alias("one")).checkpoint()
         again = contents.where("times > 1").select("group", "content").checkpoint()
         found.append(runs.where("once").join(again, ["group", "content"], "left_semi").select(*place))
-        left = contents.select("group", *[f"one.{c}" for c in (*place, "anchor", "data")], (F.col("one.once") & (F.col("times") == 1)).alias("once"))
+        rest = contents.select("group", *[f"one.{c}" for c in (*place, "anchor", "data")], (F.col("one.once") & (F.col("times") == 1)).alias("once"))
+        left = with_crowds(rest, "group").select("k1", "k2", "anchor", "start", "n", "once", "crowded", "data", "group").checkpoint()
     return reduce(DataFrame.union, found)
 
 
@@ -266,7 +272,8 @@ def find_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
     again = contents.where("times > 1").select("anchor", "content")
     whole = whole.union(shared.where("differ").join(again, ["anchor", "content"], "left_semi").select("k1", "k2", "start", "n"))
 
-    listed = contents.select("at.*", "anchor", (F.col("times") == 1).alias("once")).groupBy("k1", "k2").agg(F.collect_list(F.struct("anchor", "start", "n", "once")).alias("listed"))
+    listed = with_crowds(contents.select("at.*", "anchor", (F.col("times") == 1).alias("once")), "anchor")
+    listed = listed.groupBy("k1", "k2").agg(F.collect_list(F.struct("anchor", "start", "n", "once", "crowded")).alias("listed"))
     contexts = texts.join(listed, ["k1", "k2"]).select("k1", "k2", "text", "listed")
     spans = whole.union(repeats_in_groups(contexts.mapInArrow(_context_rows, PIECE)))
     return spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "n")).alias("found"))
