@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.sources.snapshots import new_snapshot
+
+NAMES_PER_TASK = 50_000
+CROWDED_GROUP = 20_000
+PART = ["_m", "_i", "_part"]
+
 
 def _part(length: Column, parts: int, number: Column) -> tuple[Column, Column]:
     """Start (from 0) and length of one of a text's ``parts`` nearly equal pieces; the last ones are longer."""
@@ -20,10 +28,28 @@ def similar_names(persons: DataFrame, group: str, name: str, edits: int = 2) ->
     stands unchanged in the longer one, shifted by no more than the edits allow. So names are joined on the group and
     such parts instead of comparing a whole group, and no pair is missed. NULL names and groups
     have no partner. Returns ``group``, ``<name>_a`` (the smaller by code point), ``<name>_b`` and ``distance``.
+
+    A name has some twenty parts to look for, so the names are dealt out by group before they are cut and only they move.
+    Groups of more than ``CROWDED_GROUP`` names don't belong in one task; their parts are dealt out instead.
     """
+    spark = persons.sparkSession
+    people = persons.select(group, name).where(F.col(group).isNotNull() & F.col(name).isNotNull()).distinct()
+    people = new_snapshot(spark, people, "names")
+    sizes = people.groupBy(group).agg(F.count("*").alias("_size"))
+    total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil((total or 0) / NAMES_PER_TASK))
+    if (largest or 0) <= CROWDED_GROUP:
+        return _close(_meet_in_place(*_cut(people.repartition(tasks, group), group, name, edits), group), group, name, edits)
+    crowded = F.broadcast(sizes.where(F.col("_size") > CROWDED_GROUP).select(group))
+    others = _cut(people.join(crowded, group, "left_anti").repartition(tasks, group), group, name, edits)
+    index, probes = _cut(people.join(crowded, group, "left_semi"), group, name, edits)
+    return _close(_meet_in_place(*others, group), group, name, edits).unionByName(_close(probes.join(index, [group, *PART]), group, name, edits))
+
+
+def _cut(people: DataFrame, group: str, name: str, edits: int) -> tuple[DataFrame, DataFrame]:
+    """The parts of each name as the shorter one of a pair, and those in which a longer name may hold them."""
     n_parts = edits + 1
-    people = persons.select(group, name).where(F.col(group).isNotNull() & F.col(name).isNotNull()).distinct().withColumn("_n", F.length(name))
-    parts = people.select("*", F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("_i"))
+    parts = people.withColumn("_n", F.length(name)).select("*", F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("_i"))
     start, length = _part(F.col("_n"), n_parts, F.col("_i"))
     index = parts.select(group, F.col(name).alias("_short"), F.col("_n").alias("_m"), "_i", F.substring(F.col(name), start + 1, length).alias("_part"))
 
@@ -33,11 +59,22 @@ def similar_names(persons: DataFrame, group: str, name: str, edits: int = 2) ->
     low = F.greatest(F.lit(0), start - F.floor((edits - F.col("_more")) / 2).cast("int"))
     high = F.least(F.col("_n") - length, start + F.floor((edits + F.col("_more")) / 2).cast("int"))
     probes = probes.withColumn("_length", length).withColumn("_low", low).withColumn("_high", high).where("_low <= _high")
-    probes = probes.select(group, F.col(name).alias("_long"), "_m", "_i", F.explode(F.transform(F.sequence("_low", "_high"), lambda at: F.substring(F.col(name), at + 1, F.col("_length")))).alias("_part")).distinct()
+    found = F.transform(F.sequence("_low", "_high"), lambda at: F.substring(F.col(name), at + 1, F.col("_length")))
+    probes = probes.select(group, F.col(name).alias("_long"), "_m", "_i", F.explode(F.array_distinct(found)).alias("_part"))
+
+    return index, probes
+
+
+def _meet_in_place(index: DataFrame, probes: DataFrame, group: str) -> DataFrame:
+    """Names with a common part. A join would deal out all parts again; grouping leaves them in the task that has their group."""
+    both = index.withColumn("_long", F.lit(None).cast("string")).unionByName(probes.withColumn("_short", F.lit(None).cast("string")))
+    met = both.groupBy(group, *PART).agg(F.collect_list("_short").alias("_shorts"), F.collect_list("_long").alias("_longs"))
+    return met.where(F.size("_shorts") > 0).select(group, "_shorts", F.explode("_longs").alias("_long")).select(group, "_long", F.explode("_shorts").alias("_short"))
+
 
+def _close(pairs: DataFrame, group: str, name: str, edits: int) -> DataFrame:
     distance = F.levenshtein("_short", "_long", edits)  # -1 beyond
-    pairs = index.join(probes, [group, "_m", "_i", "_part"]).where(F.col("_short") != F.col("_long"))
-    close = pairs.select(group, F.least("_short", "_long").alias(f"{name}_a"), F.greatest("_short", "_long").alias(f"{name}_b"), distance.alias("distance"))
+    close = pairs.where(F.col("_short") != F.col("_long")).select(group, F.least("_short", "_long").alias(f"{name}_a"), F.greatest("_short", "_long").alias(f"{name}_b"), distance.alias("distance"))
     return close.where("distance > 0").distinct()
 
 

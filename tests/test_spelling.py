@@ -26,3 +26,19 @@ def test_equals_comparing_all(spark, most):
     found = spelling.similar_names(spark.createDataFrame(rows, "day string, name string"), "day", "name", most).collect()
     same_day = [(d, a, b, edits(a, b)) for d, a in set(rows) for e, b in set(rows) if d and d == e and a is not None and b is not None and a < b]
     assert sorted(tuple(r) for r in found) == sorted(p for p in same_day if p[3] <= most)
+
+
+def test_crowded_groups_equal_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "CROWDED_GROUP", 50)
+    pick = random.Random(7)
+    rows = [(day, "".join(pick.choices("ab", k=pick.randint(1, 7)))) for day, n in (("x", 300), ("y", 30)) for _ in range(n)]
+    found = spelling.similar_names(spark.createDataFrame(rows, "day string, name string"), "day", "name").collect()
+    same_day = [(d, a, b, edits(a, b)) for d, a in set(rows) for e, b in set(rows) if d == e and a < b]
+    assert sorted(tuple(r) for r in found) == sorted(p for p in same_day if p[3] <= 2)
+
+
+def test_only_whole_names_move(spark):
+    rows = [("x", "anna berg"), ("x", "ana berg"), ("y", "anna berg")]
+    plan = spelling.similar_names(spark.createDataFrame(rows, "day string, name string"), "day", "name")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange" in line]
+    assert moves and all("hashpartitioning(day" in line and "_part" not in line for line in moves)
