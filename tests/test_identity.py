@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+from kestrel.operators import identity
 from kestrel.operators.identity import applicant_identity_clusters
 
 COLS = "name string, email string, date_of_birth string, mobile_no string, filename string, run_id string"
@@ -80,3 +81,19 @@ def test_long_chain_is_one_cluster(spark):
     out = applicant_identity_clusters(df).collect()
     assert {r.cluster_size for r in out} == {40}
     assert {r.cluster_key for r in out} == {min("|".join([f"person {i:02d}", e, "", p]) for i, (_, e, _, p, _, _) in enumerate(rows))}
+
+
+def test_only_links_of_shared_contacts_are_searched(spark, monkeypatch):
+    # made-up applicants: two share a phone, the others share nothing
+    rows = [(f"Solo {i}", f"s{i}@x.com", None, f"8000000{i}", "f", "r") for i in range(5)] + [("Ann", None, None, "80000001", "f", "r")]
+    seen = []
+
+    def noted(links, *more):
+        seen.append((links.count(), dict(links.dtypes)))
+        return search(links, *more)
+
+    search = identity.connected_labels
+    monkeypatch.setattr(identity, "connected_labels", noted)
+    out = identity.applicant_identity_clusters(spark.createDataFrame(rows, COLS)).collect()
+    assert seen == [(1, {"node": "bigint", "other": "bigint"})]
+    assert sorted(r.cluster_size for r in out) == [1, 1, 1, 1, 2, 2]
