@@ -27,8 +27,10 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
-def payment_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    return file_stream(spark, source, PAYMENT_SCHEMA, files_per_batch)
+def payment_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    return file_stream(spark, source, PAYMENT_SCHEMA, files_per_batch, bytes_per_batch=bytes_per_batch)
 
 
 def start_payment_status(stream: DataFrame, updates_out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

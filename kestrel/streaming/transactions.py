@@ -31,8 +31,10 @@ TRN_SCHEMA = T.StructType([
 TRN_COLUMNS = [f.name for f in TRN_SCHEMA.fields]
 
 
-def transaction_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    return file_stream(spark, source, TRN_SCHEMA, files_per_batch)
+def transaction_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    return file_stream(spark, source, TRN_SCHEMA, files_per_batch, bytes_per_batch=bytes_per_batch)
 
 
 def deduplicated(stream: DataFrame, dedupe_window: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -115,3 +116,13 @@ def test_cdc_delete_is_not_revived_by_older_change(spark, scratch):
     changes = spark.read.text(f"{src}/*").select(F.from_json("value", cdc.CHANGE_SCHEMA).alias("c")).select("c.*")
     batch = {r.user_id: (r.first_name, r.last_change_seq) for r in current_users(base, changes).collect()}
     assert batch == got
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    stage(spark, f"{scratch}/src", [[row] for drop in DROPS for row in drop], TRN)
+    run_until_caught_up(transactions.start_item_counts(
+        transactions.transaction_stream(spark, f"{scratch}/src/*", bytes_per_batch=1 << 20), f"{scratch}/out", f"{scratch}/ck"
+    ))
+    assert [p.name for p in Path(scratch, "out").iterdir()] == ["batch_id=0"]
+    counts = {r.item_code: r.purchases for r in transactions.read_item_counts(spark, f"{scratch}/out").collect()}
+    assert counts == {10: 3, 11: 1, None: 1}
