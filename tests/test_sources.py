@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.membership import membership_run
 from kestrel.sources import applications as src
-from kestrel.sources import exports, zones
+from kestrel.sources import exports, files, zones
+from kestrel.streaming.common import run_until_caught_up
 
 
 def write(path, text):
@@ -248,3 +250,13 @@ def test_streams_keep_rows_in_any_file_order(spark, scratch):
     assert transactions.read_deduplicated(spark, f"{scratch}/out").count() == 300
     run_until_caught_up(transactions.start_item_counts(source(), f"{scratch}/counts", f"{scratch}/ckpt2"))
     assert sum(r.purchases for r in transactions.read_item_counts(spark, f"{scratch}/counts").collect()) == 300
+
+
+def test_small_uploads_share_a_batch(spark, scratch):
+    os.makedirs(f"{scratch}/up")
+    for i in range(40):
+        Path(scratch, "up", f"{i}.html").write_text("made up for the test")
+    query = files.start_file_ingest(spark, f"{scratch}/up", f"{scratch}/raw", f"{scratch}/ck", glob="*.html", bytes_per_batch=1 << 20)
+    run_until_caught_up(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [40]
+    assert files.read_landed(spark, f"{scratch}/raw").count() == 40
