@@ -26,6 +26,8 @@ LABELLED = 10_000
 FEW_LABELS = 500_000
 #: Limits per source and verdict that are sent to all tasks; more are joined by a shuffle.
 FEW_SOURCES = 10_000
+#: Training rows a task. In every step of a fit each task passes on a sum for every feature, so few tasks move little.
+TASK_ROWS = 10_000
 ROUNDS, SHARE, SURE = 3, 0.1, 0.95
 WORD_FEATURES = 2**14
 
@@ -70,6 +72,11 @@ def _fit(rows: DataFrame, features: str, **settings: object) -> LogisticRegressi
     return LogisticRegressionModel.load(path)
 
 
+def _in_few_tasks(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, about ``n``, in no more tasks than their number needs, however many partitions they come from."""
+    return rows.coalesce(max(4, n // TASK_ROWS))
+
+
 def _fit_view(rows: DataFrame, features: str) -> LogisticRegressionModel:
     return _fit(rows, features, weightCol="_weight", maxIter=30, regParam=0.01)
 
@@ -116,7 +123,7 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     # every fourth document of each kind is held out; the rows are at most LABELLED
     place = F.row_number().over(Window.partitionBy("_label").orderBy("_turn", key))
-    rows = rows.withColumn("_held_out", place % 4 == 0)
+    rows = _in_few_tasks(rows.withColumn("_held_out", place % 4 == 0), LABELLED)
     train = rows.where("NOT _held_out").withColumn("_weight", F.lit(1.0)).drop("_held_out")
     test = rows.where("_held_out").drop("_held_out")
     if test.select("_label").distinct().count() < 2:
@@ -129,8 +136,9 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         for teacher, pupil in (("_text", "_metadata"), ("_metadata", "_text")):
             lessons = surest(_odds(models[teacher], unlabelled, "_odds"), "_odds").select(key, "_text", "_metadata", "_turn", "_label").checkpoint()
             # however many there are, they weigh half as much as the labelled rows at most
-            weight = 0.5 * min(1.0, n_train / max(1, lessons.count()))
-            taught[pupil] = train.unionByName(lessons.withColumn("_weight", F.lit(weight)))
+            n_lessons = lessons.count()
+            weight = 0.5 * min(1.0, n_train / max(1, n_lessons))
+            taught[pupil] = _in_few_tasks(train.unionByName(lessons.withColumn("_weight", F.lit(weight))), n_train + n_lessons)
         models = {v: _fit_view(rows, v) for v, rows in taught.items()}
 
     both = VectorAssembler(inputCols=["text_odds", "metadata_odds"], outputCol="_both")

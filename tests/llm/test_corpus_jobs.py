@@ -223,6 +223,24 @@ def test_classifier_on_held_out_rows(spark):
     assert sum(found[i] == (i % 3 != 0) for i in range(200, 400)) >= 190
 
 
+def test_few_training_rows_take_few_tasks(spark, monkeypatch):
+    tasks, fit = [], cotraining._fit
+    monkeypatch.setattr(cotraining, "_fit", lambda rows, *args, **settings: tasks.append(rows.rdd.getNumPartitions()) or fit(rows, *args, **settings))
+    texts = [(i, " ".join(words(i, 20)) + " $$" * (i % 2), "en", "s") for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string").repartition(40)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    with_many = {"spark.sql.files.openCostInBytes": "1g", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in with_many}
+    try:
+        for k, v in with_many.items():
+            spark.conf.set(k, v)
+        assert cotraining.score(docs, labels, rounds=1).count() == 120
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) == 5 and max(tasks) <= 4
+
+
 def test_every_source_and_verdict_teaches(spark):
     # source a has nearly all rows and the clearest odds; b and c have a few rows each
     rows = spark.range(30_000).selectExpr(
