@@ -226,8 +226,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     # this and what is found per sketch below is stored, so that Spark can split joins at a sketch that very many share
     shared = sharers.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch").checkpoint()
     sharers = sharers.join(shared, "sketch").distinct().checkpoint()
-    nodes = sharers.select("id").distinct().checkpoint()
-    bodies = texts.join(nodes, "id", "left_semi").mapInArrow(_shingle_rows, f"id {kind}, shingles binary").dropDuplicates(["id"]).checkpoint()
+    bodies = texts.join(sharers.select("id").distinct(), "id", "left_semi").mapInArrow(_shingle_rows, f"id {kind}, shingles binary").dropDuplicates(["id"]).checkpoint()
+    nodes = bodies.select("id", (F.octet_length("shingles") / 4).cast("int").alias("n")).checkpoint()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +240,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         both = pairs.join(bodies, "id").join(other, "other").select("id", "other", "shingles", "others")
         return both.mapInArrow(align, f"id {kind}, other {kind}, near boolean")
 
-    labels = nodes.select("id", F.col("id").alias("class"))
+    def joined(labels: DataFrame, found: DataFrame) -> DataFrame:
+        """``labels`` with the classes joined that ``found`` links."""
+        links = labels.where("id != class").select("id", F.col("class").alias("other")).unionByName(found.where("near").select("id", "other"))
+        return nodes.join(components(links), "id", "left").select("id", "n", F.coalesce("root", "id").alias("class")).checkpoint()
+
+    labels = nodes.select("id", "n", F.col("id").alias("class"))
     few = FEW * nodes.count()
     tested = None
     turn = 0
@@ -248,10 +253,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         # each sketch's sharers meet the first of them and some that hashes pick
         orders = [F.col("id") if turn + i == 0 else F.xxhash64("id", "sketch", F.lit(turn * CHOSEN + i)) for i in range(CHOSEN)]
         placed = sharers.join(labels, "id")
-        ones = F.array_distinct(F.array(*[F.min_by(F.struct("id", "class"), F.struct(order, "id")) for order in orders]))
+        ones = F.array_distinct(F.array(*[F.min_by(F.struct("id", "class", "n"), F.struct(order, "id")) for order in orders]))
         chosen = placed.groupBy("sketch").agg(ones.alias("_ones"), F.min("class").alias("_a"), F.max("class").alias("_b"))
         chosen = chosen.where("_a < _b").select("sketch", "_ones").checkpoint()
         pairs = placed.join(chosen, "sketch").withColumn("_one", F.explode("_ones")).where(F.col("class") != F.col("_one.class"))
+        # texts of too different lengths can't reach the threshold, so their shingles needn't move
+        pairs = pairs.where(F.least("n", "_one.n") >= threshold * F.greatest("n", "_one.n"))
         pairs = pairs.select(F.least("id", "_one.id").alias("other"), F.greatest("id", "_one.id").alias("id")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["id", "other"], "left_anti")
@@ -260,7 +267,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         linked = found.where("near").count()
         if linked == 0:
             break
-        labels = nodes.join(components(tested.where("near")), "id", "left").select("id", F.coalesce("root", "id").alias("class")).checkpoint()
+        labels = joined(labels, found)
         if linked <= few:
             break
         turn += 1
@@ -269,8 +276,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     members = placed.join(apart, "sketch").select("id", "class").distinct().checkpoint()
     found = compare(possible_pairs(members, bodies, threshold).join(tested, ["id", "other"], "left_anti")).where("near").checkpoint()
     if not found.isEmpty():
-        links = tested.where("near").unionByName(found)
-        labels = nodes.join(components(links), "id", "left").select("id", F.coalesce("root", "id").alias("class"))
+        labels = joined(labels, found)
     classes = merged.select("same", "same2", "first").join(labels, F.col("first") == F.col("id"), "left")
     classes = classes.select("same", "same2", F.coalesce("class", "first").alias("class_id"))
     found = rows.select("id", "same", "same2").join(classes, ["same", "same2"])

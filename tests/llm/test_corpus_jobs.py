@@ -104,6 +104,23 @@ def test_near_duplicates_around_a_common_passage(spark):
     assert found == {i: i - i % 2 for i in range(400)}
 
 
+def test_texts_of_too_different_lengths_are_not_aligned(spark, monkeypatch):
+    # made-up texts: each starts like the first one and goes on for longer, so they share sketches
+    base = words(3, 260)
+    docs = spark.createDataFrame([(i, " ".join(base[: 60 + 20 * i])) for i in range(10)], "doc_id long, text string").coalesce(1)
+    aligned = spark.sparkContext.accumulator(0)
+    real = near.similarity
+
+    def similarity(a, b, threshold):
+        assert min(len(a), len(b)) >= threshold * max(len(a), len(b))
+        aligned.add(1)
+        return real(a, b, threshold)
+
+    monkeypatch.setattr(near, "similarity", similarity)
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == {i: min(i, 2) for i in range(10)}
+    assert aligned.value > 0
+
+
 def test_mix_meets_targets(docs):
     size = mixing.word_count(F.col("text"))
     mixed = mixing.mix(docs, size=size, weights=[5, 2, 1], preference=mixing.longer_first(size))
