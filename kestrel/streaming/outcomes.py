@@ -2,7 +2,7 @@
 
 Both feeds become one stream of events that is aggregated per ``trn_id``, so a payment may be read before or after
 its transaction and any time later. Results never depend on how the feeds are cut into files. The state grows
-with the number of transactions; keep it in RocksDB.
+with the number of transactions and is kept on disk.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.commerce import MONEY, SUCCESSFUL, current_items, month_of
-from kestrel.streaming.common import latest_per_key, read_batches, write_batch
+from kestrel.streaming.common import latest_per_key, read_batches, start_with_state, write_batch
 
 
 TRN_FIELDS = T.StructType([
@@ -39,7 +39,7 @@ def events(transactions: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _start(updates: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(updates.sparkSession, writer, available_now)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.streaming.common import file_stream, latest_per_key, read_batches, write_batch
+from kestrel.streaming.common import file_stream, latest_per_key, read_batches, start_with_state, write_batch
 
 PAYMENT_SCHEMA = T.StructType([
     T.StructField("payment_id", T.LongType()),
@@ -51,7 +51,7 @@ def start_payment_status(stream: DataFrame, updates_out: str, checkpoint: str, a
         .foreachBatch(lambda df, n: write_batch(df, updates_out, n))
         .option("checkpointLocation", checkpoint)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(stream.sparkSession, writer, available_now)
 
 
 def read_payment_status(spark: SparkSession, updates_out: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.commerce import MONEY, current_items
-from kestrel.streaming.common import latest_per_key, micros_between, read_batches, write_batch
+from kestrel.streaming.common import latest_per_key, micros_between, read_batches, start_with_state, write_batch
 from kestrel.streaming.transactions import deduplicated
 
 PAUSE_MICROS = 30 * 60 * 1_000_000
@@ -40,7 +40,7 @@ def start_visits(stream: DataFrame, items: DataFrame, updates_out: str, checkpoi
         F.collect_set("item_code").alias("items"), F.sum("cost").cast(MONEY).alias("value"),
     )
     writer = slots.writeStream.outputMode("update").foreachBatch(lambda df, n: write_batch(df, updates_out, n)).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(stream.sparkSession, writer, available_now)
 
 
 def read_visits(spark: SparkSession, updates_out: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The feed arrives in ``created_date`` (arrival) order, with re-delivered copies of a transaction
 that are identical, arrival time included. Deduplication keys on ``trn_id`` and by default remembers
 every transaction, so results don't depend on how files are cut or in which order they are read.
-Keep that state in RocksDB. A caller whose files surely arrive in order can bound it with a
+That state is kept on disk. A caller whose files surely arrive in order can bound it with a
 watermark; rows further behind than that are then dropped.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.commerce import MONEY, current_items, is_successful
-from kestrel.streaming.common import event_instant, micros_between, file_stream, latest_per_key, read_batches, write_batch
+from kestrel.streaming.common import event_instant, micros_between, file_stream, latest_per_key, read_batches, start_with_state, write_batch
 
 TRN_SCHEMA = T.StructType([
     T.StructField("trn_id", T.LongType()),
@@ -58,7 +58,7 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, available_now: b
         deduplicated(stream).select(*TRN_COLUMNS).writeStream.format("parquet")
         .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(stream.sparkSession, writer, available_now)
 
 
 def read_deduplicated(spark: SparkSession, sink: str) -> DataFrame:
@@ -94,7 +94,7 @@ def start_late_quarantine(
         write_batch(late, late_out, batch_id)
 
     writer = deduplicated(stream).writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(stream.sparkSession, writer, available_now)
 
 
 def read_late(spark: SparkSession, late_out: str) -> DataFrame:
@@ -122,7 +122,7 @@ def start_item_counts(stream: DataFrame, updates_out: str, checkpoint: str, avai
         .foreachBatch(lambda df, n: write_batch(df, updates_out, n))
         .option("checkpointLocation", checkpoint)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(stream.sparkSession, writer, available_now)
 
 
 def read_item_counts(spark: SparkSession, updates_out: str) -> DataFrame:
@@ -172,7 +172,7 @@ def start_daily_sales(
         .foreachBatch(lambda df, n: write_batch(df, updates_out, n))
         .option("checkpointLocation", checkpoint)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(stream.sparkSession, writer, available_now)
 
 
 def read_daily_sales(spark: SparkSession, updates_out: str) -> DataFrame:

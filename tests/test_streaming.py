@@ -126,3 +126,15 @@ def test_small_files_share_a_batch(spark, scratch):
     assert [p.name for p in Path(scratch, "out").iterdir()] == ["batch_id=0"]
     counts = {r.item_code: r.purchases for r in transactions.read_item_counts(spark, f"{scratch}/out").collect()}
     assert counts == {10: 3, 11: 1, None: 1}
+
+
+def test_growing_state_is_kept_on_disk(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    stage(spark, f"{scratch}/src", DROPS, TRN)
+    items = spark.createDataFrame([], ITEMS)
+    query = transactions.start_daily_sales(transactions.transaction_stream(spark, f"{scratch}/src/*"), items, f"{scratch}/out", f"{scratch}/ck")
+    run_until_caught_up(query)
+    states = query.recentProgress[0]["stateOperators"]
+    assert len(states) == 2 and all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in states)
+    assert spark.conf.get(provider, None) == before
