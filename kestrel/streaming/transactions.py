@@ -86,8 +86,9 @@ def start_late_quarantine(
     after they happened also to ``late_out``. Both outputs are written per micro-batch."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TRN_COLUMNS)
-        write_batch(rows, main_out, batch_id)
+        write_batch(batch.select(*TRN_COLUMNS), main_out, batch_id)
+        # read back what was written: using the batch again would deduplicate it again, with its state
+        rows = batch.sparkSession.read.schema(TRN_SCHEMA).parquet(f"{main_out}/batch_id={batch_id}")
         late = rows.select("trn_id", "trn_date", "created_date", delay_hours().alias("delay_hours")).where(
             F.col("delay_hours") > late_after_hours
         )

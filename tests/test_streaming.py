@@ -128,6 +128,15 @@ def test_small_files_share_a_batch(spark, scratch):
     assert counts == {10: 3, 11: 1, None: 1}
 
 
+def test_late_quarantine_updates_its_state_once_a_batch(spark, scratch):
+    stage(spark, f"{scratch}/src", DROPS, TRN)
+    query = transactions.start_late_quarantine(
+        transactions.transaction_stream(spark, f"{scratch}/src/*"), f"{scratch}/main", f"{scratch}/late", f"{scratch}/ck"
+    )
+    run_until_caught_up(query)
+    assert [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]] == [5]
+
+
 def test_growing_state_is_kept_on_disk(spark, scratch):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider, None)
