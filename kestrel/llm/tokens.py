@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 
@@ -64,8 +64,9 @@ class Encoder:
             split = [pieces_of(t) if t else [] for t in some]
             seen = set().union(*split)
             new = [p for p in seen if p not in self.known]
-            if len(self.known) + len(new) > CACHE_WORDS:  # make room, but keep what is in use
-                self.known = {p: self.known[p] for p in seen if p in self.known}
+            if len(self.known) + len(new) > CACHE_WORDS:  # make room; common words are among the first that were met
+                common = islice(self.known.items(), CACHE_WORDS // 2)
+                self.known = dict(common) | {p: self.known[p] for p in seen if p in self.known}
             self._learn(new)
             for pieces in split:
                 yield b"".join(map(self.known.__getitem__, pieces))
