@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.llm import mixing, near, packing, repeats, rules
 from kestrel.llm.queries import SOURCE_WEIGHTS
 from kestrel.llm.tokens import tokenizer_file
-from kestrel.session import run_dir
+from kestrel.session import FREE_SHUFFLES, run_dir, settings
 from kestrel.sources.tables import read_table
 
 
@@ -59,6 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     folder = run_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        with settings(spark, FREE_SHUFFLES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import TextSlice, mix, text_slices, windows
-from kestrel.session import shared_dir
+from kestrel.session import FREE_SHUFFLES, settings, shared_dir
 
 SHINGLE, ORDERS, KEPT = 5, 12, 3
 SIMILARITY = 0.8
@@ -214,8 +214,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     count. One row for each key. Texts without words, NULL included, are copies of each other. Rows
     that repeat a key are one document; if their texts differ, one of them speaks for it.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
+    with settings(docs.sparkSession, FREE_SHUFFLES):
+        rows, merged, labels = _linked_texts(docs, key, text, threshold)
+    classes = merged.select("same", "same2", "first").join(labels, F.col("first") == F.col("id"), "left")
+    classes = classes.select("same", "same2", F.coalesce("class", "first").alias("class_id"))
+    found = rows.select("id", "same", "same2").join(classes, ["same", "same2"])
+    return found.groupBy(F.col("id").alias(key)).agg(F.min("class_id").alias("class_id"))
+
+
+def _linked_texts(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with the hashes of their words, one row for each different text, and the classes of texts that may be linked."""
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = texts.mapInArrow(_sketch_rows, f"id {kind}, same long, same2 long, sketches array<long>")
@@ -277,10 +286,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     found = compare(possible_pairs(members, bodies, threshold).join(tested, ["id", "other"], "left_anti")).where("near").checkpoint()
     if not found.isEmpty():
         labels = joined(labels, found)
-    classes = merged.select("same", "same2", "first").join(labels, F.col("first") == F.col("id"), "left")
-    classes = classes.select("same", "same2", F.coalesce("class", "first").alias("class_id"))
-    found = rows.select("id", "same", "same2").join(classes, ["same", "same2"])
-    return found.groupBy(F.col("id").alias(key)).agg(F.min("class_id").alias("class_id"))
+    return rows, merged, labels
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
