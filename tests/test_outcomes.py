@@ -109,3 +109,12 @@ def test_late_transactions_join_visits(spark, scratch):
     assert found[0] == [(0, 0, 1, 1, 7), (60, 60, 1, 1, 10), (200, 200, 1, 1, 7)]
     assert found[1] == [(0, 60, 3, 2, 27), (200, 200, 1, 1, 7), (231, 231, 1, 1, 7)]
     assert found[2] == [(-31, -31, 1, 1, 7), (0, 60, 3, 2, 27), (200, 231, 3, 2, 24)]
+
+
+def test_visits_keep_no_growing_state(spark, scratch):
+    rows = [(i, "a", 1, T0 + i * MINUTE, "failed", "u", T0, None, None) for i in range(3)]
+    drop(spark, rows, transactions.TRN_SCHEMA, f"{scratch}/trn/0")
+    query = sessions.start_visits(transactions.transaction_stream(spark, f"{scratch}/trn/*"), items(spark), f"{scratch}/out", f"{scratch}/ck")
+    run_until_caught_up(query)
+    assert [p["stateOperators"] for p in query.recentProgress if p["numInputRows"]] == [[]]
+    assert [r.transactions for r in sessions.read_visits(spark, f"{scratch}/out").collect()] == [3]
