misspelt_applicants: look for half as many name parts, in one pass

Symptom: the search for names a few typing errors apart took 123 of 134 task seconds for 1.2 million names.
Evidence: each name looked for up to 24 parts, and 27 million rows with these were sorted in two aggregations in a row; the names were also read and dealt out twice.
Fix: look for a part only where the edits before and after it allow it (12 places for two edits), and bring names with a common part together in one window instead of two aggregations. No pair is missed; tests compare all short names with each other.
Effect: at 1 GB of input CPU 1877 -> 886 s, shuffle 0.84 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.29 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 143 -> 202 MB; at 6 GB of input CPU 10754 -> 4499 s, shuffle 4.93 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 1.73 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1928 -> 844 s, shuffle 0.84 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.29 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 143 -> 202 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.sources.snapshots import new_snapshot
@@ -29,7 +29,7 @@ def similar_names(persons: DataFrame, group: str, name: str, edits: int = 2) ->
     such parts instead of comparing a whole group, and no pair is missed. NULL names and groups
     have no partner. Returns ``group``, ``<name>_a`` (the smaller by code point), ``<name>_b`` and ``distance``.
 
-    A name has some twenty parts to look for, so the names are dealt out by group before they are cut and only they move.
+    With two edits a name has twelve parts to look for, so the names are dealt out by group before they are cut and only they move.
     Groups of more than ``CROWDED_GROUP`` names don't belong in one task; their parts are dealt out instead.
     """
     spark = persons.sparkSession
@@ -39,42 +39,41 @@ def similar_names(persons: DataFrame, group: str, name: str, edits: int = 2) ->
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil((total or 0) / NAMES_PER_TASK))
     if (largest or 0) <= CROWDED_GROUP:
-        return _close(_meet_in_place(*_cut(people.repartition(tasks, group), group, name, edits), group), group, name, edits)
+        return _close(_meet_in_place(_cut(people.repartition(tasks, group), group, name, edits), group), group, name, edits)
     crowded = F.broadcast(sizes.where(F.col("_size") > CROWDED_GROUP).select(group))
     others = _cut(people.join(crowded, group, "left_anti").repartition(tasks, group), group, name, edits)
-    index, probes = _cut(people.join(crowded, group, "left_semi"), group, name, edits)
-    return _close(_meet_in_place(*others, group), group, name, edits).unionByName(_close(probes.join(index, [group, *PART]), group, name, edits))
+    parts = _cut(people.join(crowded, group, "left_semi"), group, name, edits)
+    met = parts.drop("_short").join(parts.where("_short IS NOT NULL").drop("_long"), [group, *PART])
+    return _close(_meet_in_place(others, group), group, name, edits).unionByName(_close(met, group, name, edits))
 
 
-def _cut(people: DataFrame, group: str, name: str, edits: int) -> tuple[DataFrame, DataFrame]:
-    """The parts of each name as the shorter one of a pair, and those in which a longer name may hold them."""
-    n_parts = edits + 1
-    parts = people.withColumn("_n", F.length(name)).select("*", F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("_i"))
-    start, length = _part(F.col("_n"), n_parts, F.col("_i"))
-    index = parts.select(group, F.col(name).alias("_short"), F.col("_n").alias("_m"), "_i", F.substring(F.col(name), start + 1, length).alias("_part"))
+def _cut(people: DataFrame, group: str, name: str, edits: int) -> DataFrame:
+    """The parts of shorter names that each name (``_long``) may hold. Its own parts are among them and also have it as ``_short``.
 
-    # the longer name has 0 to `edits` characters more; its parts are those of each such shorter length
-    probes = parts.select("*", F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("_more")).withColumn("_m", F.col("_n") - F.col("_more")).where("_m >= 0")
-    start, length = _part(F.col("_m"), n_parts, F.col("_i"))
-    low = F.greatest(F.lit(0), start - F.floor((edits - F.col("_more")) / 2).cast("int"))
-    high = F.least(F.col("_n") - length, start + F.floor((edits + F.col("_more")) / 2).cast("int"))
-    probes = probes.withColumn("_length", length).withColumn("_low", low).withColumn("_high", high).where("_low <= _high")
-    found = F.transform(F.sequence("_low", "_high"), lambda at: F.substring(F.col(name), at + 1, F.col("_length")))
-    probes = probes.select(group, F.col(name).alias("_long"), "_m", "_i", F.explode(F.array_distinct(found)).alias("_part"))
-
-    return index, probes
+    Of two close names, take the first part ``_i`` of the shorter one up to which there are no more edits than parts before it.
+    It is unchanged, with ``_i`` edits before it and at most ``edits - _i`` after it. The former shift it by ``_by``; the latter
+    make up for the rest of the ``_more`` characters that the longer name has.
+    """
+    n = range(edits + 1)
+    places = [(more, i, by) for more in n for i in n for by in range(-i, i + 1) if abs(more - by) <= edits - i]
+    listed = F.array(*[F.struct(F.lit(more).alias("_more"), F.lit(i).alias("_i"), F.lit(by).alias("_by")) for more, i, by in places])
+    parts = people.withColumn("_n", F.length(name)).select("*", F.inline(listed)).withColumn("_m", F.col("_n") - F.col("_more")).where("_m >= 0")
+    start, length = _part(F.col("_m"), edits + 1, F.col("_i"))
+    parts = parts.withColumn("_length", length).withColumn("_at", start + F.col("_by")).where("_at BETWEEN 0 AND _n - _length")
+    own = F.when((F.col("_more") == 0) & (F.col("_by") == 0), F.col(name))
+    return parts.select(group, F.col(name).alias("_long"), own.alias("_short"), "_m", "_i", F.substring(F.col(name), F.col("_at") + 1, F.col("_length")).alias("_part"))
 
 
-def _meet_in_place(index: DataFrame, probes: DataFrame, group: str) -> DataFrame:
-    """Names with a common part. A join would deal out all parts again; grouping leaves them in the task that has their group."""
-    both = index.withColumn("_long", F.lit(None).cast("string")).unionByName(probes.withColumn("_short", F.lit(None).cast("string")))
-    met = both.groupBy(group, *PART).agg(F.collect_list("_short").alias("_shorts"), F.collect_list("_long").alias("_longs"))
-    return met.where(F.size("_shorts") > 0).select(group, "_shorts", F.explode("_longs").alias("_long")).select(group, "_long", F.explode("_shorts").alias("_short"))
+def _meet_in_place(parts: DataFrame, group: str) -> DataFrame:
+    """Names with a common part. A join would deal out all parts again; a window leaves them in the task that has their group."""
+    shorts = F.collect_list("_short").over(Window.partitionBy(group, *PART))
+    return parts.withColumn("_shorts", shorts).select(group, "_long", F.explode("_shorts").alias("_short"))
 
 
 def _close(pairs: DataFrame, group: str, name: str, edits: int) -> DataFrame:
     distance = F.levenshtein("_short", "_long", edits)  # -1 beyond
-    close = pairs.where(F.col("_short") != F.col("_long")).select(group, F.least("_short", "_long").alias(f"{name}_a"), F.greatest("_short", "_long").alias(f"{name}_b"), distance.alias("distance"))
+    once = pairs.where("length(_short) < length(_long) OR _short < _long")  # names of equal length meet both ways
+    close = once.select(group, F.least("_short", "_long").alias(f"{name}_a"), F.greatest("_short", "_long").alias(f"{name}_b"), distance.alias("distance"))
     return close.where("distance > 0").distinct()
 
 

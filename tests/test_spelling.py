@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, product
 
 import pytest
 
@@ -37,6 +38,19 @@ def test_crowded_groups_equal_comparing_all(spark, monkeypatch):
     assert sorted(tuple(r) for r in found) == sorted(p for p in same_day if p[3] <= 2)
 
 
+def test_edits_at_every_place_are_found(spark):
+    names = ["".join(letters) for n in range(9) for letters in product("ab", repeat=n)]
+    found = spelling.similar_names(spark.createDataFrame([("x", n) for n in names], "day string, name string"), "day", "name").collect()
+    near = [("x", a, b, edits(a, b)) for a, b in combinations(sorted(names), 2) if abs(len(a) - len(b)) <= 2]
+    assert sorted(tuple(r) for r in found) == [p for p in near if p[3] <= 2]
+
+
+def test_names_are_read_and_dealt_out_once(spark):
+    rows = [("x", "anna berg"), ("x", "ana berg"), ("y", "anna berg")]
+    plan = spelling.similar_names(spark.createDataFrame(rows, "day string, name string"), "day", "name")._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
 def test_only_whole_names_move(spark):
     rows = [("x", "anna berg"), ("x", "ana berg"), ("y", "anna berg")]
     plan = spelling.similar_names(spark.createDataFrame(rows, "day string, name string"), "day", "name")._jdf.queryExecution().executedPlan().toString()
