@@ -66,13 +66,15 @@ def read_unpaid(spark: SparkSession, updates_out: str, hours: int = 24) -> DataF
 
     Time stands at the latest arrival of either feed. Only transactions whose time is up by then are listed.
     """
-    latest = latest_per_key(read_batches(spark, updates_out, PAYMENT_SCHEMA), ["trn_id"])
+    updates = read_batches(spark, updates_out, PAYMENT_SCHEMA)
     deadline = F.col("trn.trn_date") + F.expr(f"INTERVAL '{hours}' HOUR")
-    due = latest.where(F.col("trn").isNotNull() & (deadline < latest.agg(F.max("last_read")).scalar()))
-    due = due.withColumn("in_time", F.filter("attempts", lambda a: a["created_date"] <= deadline))
-    return due.where(~F.exists("in_time", lambda a: F.coalesce(a["status"] == SUCCESSFUL, F.lit(False)))).select(
-        "trn_id", "trn.membership_id", "trn.item_code", "trn.trn_date", "trn.status_code", F.size("in_time").cast("bigint").alias("attempts")
-    )
+    in_time = F.filter("attempts", lambda a: a["created_date"] <= deadline)
+    paid = F.exists(in_time, lambda a: F.coalesce(a["status"] == SUCCESSFUL, F.lit(False)))
+    due = deadline < updates.agg(F.max("last_read")).scalar()
+    # judged before the latest update is chosen, so lists of attempts don't move, nor anything else of what was paid
+    unpaid = F.when(due & ~paid, F.struct("trn.*", F.size(in_time).cast("bigint").alias("attempts")))
+    latest = latest_per_key(updates.select("trn_id", "batch_id", unpaid.alias("unpaid")), ["trn_id"])
+    return latest.where("unpaid IS NOT NULL").select("trn_id", "unpaid.*")
 
 
 # ---------------------------------------------------------------------------------------------

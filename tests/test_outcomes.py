@@ -97,6 +97,26 @@ def test_unpaid_transactions(spark, scratch):
     assert {r.trn_id: r.attempts for r in found} == expected and len(found) == len(expected)
 
 
+def test_unpaid_transactions_with_missing_values(spark, scratch):
+    trn = [(1, None, None, T0, None, "u", T0, None, None), (2, "a", 1, None, "failed", "u", T0, None, None), (None, "b", 1, T0, "failed", "u", T0, None, None), (3, "c", 1, T0, "failed", "u", None, None, None)]
+    pay = [(1, 1, "card", None, "u", T0, None, None), (2, 1, "card", "successful", "u", None, None, None), (3, 3, "card", "successful", "u", T0 + 24 * HOUR, None, None), (4, 4, "card", "failed", "u", T0 + 25 * HOUR, None, None)]
+    drop(spark, trn, transactions.TRN_SCHEMA, f"{scratch}/trn/0")
+    drop(spark, pay, payments.PAYMENT_SCHEMA, f"{scratch}/pay/0")
+    run_until_caught_up(outcomes.start_payments(
+        transactions.transaction_stream(spark, f"{scratch}/trn/*"), payments.payment_stream(spark, f"{scratch}/pay/*"), f"{scratch}/out", f"{scratch}/ck"
+    ))
+    found = [tuple(r) for r in outcomes.read_unpaid(spark, f"{scratch}/out").orderBy("trn_id").collect()]
+    assert found == [(None, "b", 1, T0, "failed", 0), (1, None, None, T0, None, 1)]
+    assert outcomes.read_unpaid(spark, f"{scratch}/none").collect() == []
+
+
+def test_updates_are_brought_together_once_and_without_attempts(spark, scratch):
+    spark.createDataFrame([], outcomes.PAYMENT_SCHEMA).write.parquet(f"{scratch}/out/batch_id=0")
+    plan = outcomes.read_unpaid(spark, f"{scratch}/out")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(trn_id" in line]
+    assert len(moves) == 1 and "max_by(attempts" not in plan
+
+
 def test_late_transactions_join_visits(spark, scratch):
     at = lambda *minutes: [(i, "a", 1 + i % 2, T0 + m * MINUTE, "failed", "u", T0, None, None) for i, m in minutes]
     drops = [at((1, 0), (2, 60), (3, 200)), at((3, 200), (4, 30), (5, 231)), at((6, 215), (7, -31))]
