@@ -7,7 +7,7 @@ with the number of transactions and is kept on disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -114,10 +114,11 @@ def start_paid_spending(
         paid = F.coalesce(F.col("status") == SUCCESSFUL, F.lit(False))
         sales = batch.where("trn.membership_id IS NOT NULL").select("trn_id", "trn.*", paid.alias("paid")).join(cost, "item_code", "left")
         sales = sales.select("trn_id", "membership_id", "paid", F.when(F.col("paid"), F.col("cost")).cast("decimal(26,6)").alias("amount"), month_of("trn_date").alias("month"))
-        write_batch(sales, sales_out, batch_id)
+        seen = Observation()
+        write_batch(sales.observe(seen, F.collect_set("month").alias("months")), sales_out, batch_id)
 
         new = spark.read.schema(SALE_SCHEMA).parquet(f"{sales_out}/batch_id={batch_id}")
-        months = [r[0] for r in new.select("month").distinct().collect()]  # as many as the calendar has
+        months = seen.get["months"]  # as many as the calendar has
         before = read_batches(spark, sales_out, SALE_SCHEMA).where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
         old = latest_per_key(before.join(new.select("trn_id"), "trn_id", "left_semi"), ["trn_id"])
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import shutil
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from kestrel.streaming import outcomes, payments, sessions, transactions
 from kestrel.streaming.common import run_until_caught_up
 
@@ -79,6 +81,39 @@ def test_a_batch_stopped_between_its_two_writes_is_replayed(spark, scratch):
     assert sorted(outcomes.read_paid_spending(spark, f"{scratch}/totals").collect()) == whole
 
 
+def test_months_of_a_batch_need_no_query_of_their_own(spark, scratch, monkeypatch):
+    trn_drops, pay_drops = made_up(4)
+    collected = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: collected.append(df.columns) or collect(df))
+    for n in range(2):
+        undated = [(100 + n, "a", 1, None, "failed", "u", T0, None, None)]
+        drop(spark, undated if n else trn_drops[n] + undated, transactions.TRN_SCHEMA, f"{scratch}/trn/{n}")
+        drop(spark, pay_drops[n], payments.PAYMENT_SCHEMA, f"{scratch}/pay/{n}")
+        run_until_caught_up(outcomes.start_paid_spending(
+            transactions.transaction_stream(spark, f"{scratch}/trn/*"), payments.payment_stream(spark, f"{scratch}/pay/*"),
+            items(spark), f"{scratch}/sales", f"{scratch}/totals", f"{scratch}/ck",
+        ))
+    assert collected == []
+    sold = len({t[0] for t in trn_drops[0] if t[1]}) + 2
+    assert sum(r.transactions for r in outcomes.read_paid_spending(spark, f"{scratch}/totals").collect()) == sold
+
+
+def test_batches_without_sales_change_no_totals(spark, scratch):
+    paid = lambda n, trn_id: (n, trn_id, "card", "successful", "u", T0 + n * HOUR, None, None)
+    drops = [([], [paid(0, 9)]), ([(1, "a", 1, T0, "failed", "u", T0, None, None)], []), ([], [paid(1, 8)]), ([], [paid(2, 1)])]
+    found = []
+    for n, (some_trn, some_pay) in enumerate(drops):
+        drop(spark, some_trn, transactions.TRN_SCHEMA, f"{scratch}/trn/{n}")
+        drop(spark, some_pay, payments.PAYMENT_SCHEMA, f"{scratch}/pay/{n}")
+        run_until_caught_up(outcomes.start_paid_spending(
+            transactions.transaction_stream(spark, f"{scratch}/trn/*"), payments.payment_stream(spark, f"{scratch}/pay/*"),
+            items(spark).where("item_code < 9" if n else "false"), f"{scratch}/sales", f"{scratch}/totals", f"{scratch}/ck",
+        ))
+        found.append([tuple(r) for r in outcomes.read_paid_spending(spark, f"{scratch}/totals").collect()])
+    assert found == [[], [("a", 1, 0, None)], [("a", 1, 0, None)], [("a", 1, 1, 10)]]
+
+
 def test_unpaid_transactions(spark, scratch):
     trn_drops, pay_drops = made_up(3)
     for n in range(3):
